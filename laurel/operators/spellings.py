@@ -40,7 +40,10 @@ def fold_spellings(
     The result has `keys`, each text column (its smallest spelling), its folded key `<name>__key`, and the
     measures.
     """
-    partial = df.groupBy(*keys, *text_columns).agg(*[agg.alias(name) for name, (agg, _) in measures.items()])
+    if measures:
+        partial = df.groupBy(*keys, *text_columns).agg(*[agg.alias(n) for n, (agg, _) in measures.items()])
+    else:
+        partial = df.select(*keys, *text_columns).distinct()
     return fold_partials(partial, keys, text_columns, {name: how for name, (_, how) in measures.items()}, cluster_by)
 
 

@@ -26,3 +26,29 @@ def scan_table(spark: SparkSession, table: str, columns: Sequence[str] | None =
     """Chosen columns of a catalog table or a parquet path; only those columns are read."""
     df = spark.read.parquet(table) if os.sep in table or table.endswith(".parquet") else spark.table(table)
     return df.select(*columns) if columns else df
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Appends every row to the parquet table at `path`, without deduplication, in one job commit."""
+    df.write.mode("append").parquet(path)
+
+
+def create_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Creates the database if absent, and (re)creates empty `grades` and `ranking` tables in it."""
+    from laurel.schema import GRADES_SCHEMA, RANKING_SCHEMA
+
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+    for name, schema in (("grades", GRADES_SCHEMA), ("ranking", RANKING_SCHEMA)):
+        spark.sql(f"DROP VIEW IF EXISTS {database}.{name}")
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.catalog.createTable(f"{database}.{name}", schema=schema, source="parquet")
+
+
+def add_column(spark: SparkSession, table: str, name: str, data_type: str) -> DataFrame:
+    """Adds a nullable column at the end of a stored table, keeping its rows; fails if it already exists."""
+    if name.lower() in {c.lower() for c in spark.table(table).columns}:
+        raise ValueError(f"column {name} already exists in {table}")
+    spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({name} {data_type})")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
