@@ -99,22 +99,25 @@ def is_blank_cell(c: str | Column) -> Column:
     return col(c).isNull() | (col(c) == F.lit("NaN"))
 
 
+def _readable(c: Column, whole: bool) -> Column:
+    """The cell is a plain decimal (whole and within INT range for integer columns). Null for null cells."""
+    if whole:
+        return c.rlike(WHOLE_DECIMAL) & (F.abs(c.try_cast("decimal(12,1)")) <= F.lit(INT_LIMIT))
+    return c.rlike(PLAIN_DECIMAL)
+
+
 def is_bad_number(c: str | Column, whole: bool) -> Column:
     """A numeric sheet cell that cannot be read: not blank, not NaN, and not a plain (whole) decimal.
 
     Whole numbers that do not fit an INT column are also unreadable.
     """
     c = col(c)
-    if whole:
-        ok = c.rlike(WHOLE_DECIMAL) & (F.abs(c.try_cast("decimal(38,6)")) <= F.lit(INT_LIMIT))
-    else:
-        ok = c.rlike(PLAIN_DECIMAL) & c.try_cast("double").isNotNull()
-    return ~is_blank_cell(c) & ~F.coalesce(ok, F.lit(False))
+    return c.isNotNull() & (c != F.lit("NaN")) & ~F.coalesce(_readable(c, whole), F.lit(False))
 
 
 def read_number(c: str | Column, whole: bool) -> Column:
     """The value of a readable numeric cell; blank, NaN and unreadable cells give null."""
     c = col(c)
     if whole:
-        return F.when(~is_bad_number(c, True) & ~is_blank_cell(c), c.try_cast("decimal(38,6)").cast("int"))
-    return F.when(~is_bad_number(c, False) & ~is_blank_cell(c), c.try_cast("double"))
+        return F.when(_readable(c, True), c.try_cast("decimal(12,1)").cast("int"))
+    return F.when(_readable(c, False), c.try_cast("double"))

@@ -18,9 +18,14 @@ WITH all_grades AS (
                 FROM sheet_rows WHERE sheet_name = 'Notas' GROUP BY file_id
             ) c USING (file_id)
         ),
-        accepted AS (SELECT file_id, file_name, uploaded_at FROM checks WHERE has_grade_sheet AND len(missing_headers) = 0 AND bad_number_cells = 0 AND overlong_cells = 0)
+        accepted AS (SELECT file_id, file_name, uploaded_at FROM checks WHERE has_grade_sheet AND len(missing_headers) = 0 AND bad_number_cells = 0 AND overlong_cells = 0),
+        spans AS (
+            SELECT file_id, max(row_number) AS last_row FROM sheet_rows
+            WHERE sheet_name = 'Notas' AND file_id IN (SELECT file_id FROM accepted) GROUP BY file_id
+        )
         SELECT CAST((SELECT coalesce(max(row_id), 0) FROM grades)
-                    + row_number() OVER (ORDER BY r.file_id, r.row_number) AS BIGINT) AS row_id,
+                    + coalesce((SELECT sum(c.last_row) FROM spans c WHERE c.file_id < r.file_id), 0)
+                    + r.row_number AS BIGINT) AS row_id,
                coalesce(CASE WHEN CASE WHEN student_id IS NULL OR student_id = 'NaN' OR (regexp_full_match(student_id, '[+-]?([0-9]+\.?0*|\.0+)') AND abs(TRY_CAST(student_id AS DECIMAL(38, 6))) <= 2147483647) THEN 0 ELSE 1 END = 0 AND student_id <> 'NaN' THEN CAST(TRY_CAST(student_id AS DECIMAL(38, 6)) AS INTEGER) END, 0) AS student_id,
                coalesce(student_name, '') AS student_name,
                coalesce(CASE WHEN CASE WHEN year IS NULL OR year = 'NaN' OR (regexp_full_match(year, '[+-]?([0-9]+\.?0*|\.0+)') AND abs(TRY_CAST(year AS DECIMAL(38, 6))) <= 2147483647) THEN 0 ELSE 1 END = 0 AND year <> 'NaN' THEN CAST(TRY_CAST(year AS DECIMAL(38, 6)) AS INTEGER) END, 0) AS year,
