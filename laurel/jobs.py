@@ -226,6 +226,11 @@ def ranking_by_student(spark: SparkSession, tables_dir: str, student_id: int | N
     return lookups.ranking_by_student(_published(spark, tables_dir), student_id)
 
 
+def ranking_by_course(spark: SparkSession, tables_dir: str, course_id: int = 189) -> DataFrame:
+    """Published rows of one course."""
+    return lookups.ranking_by_course(_published(spark, tables_dir), course_id)
+
+
 def ranking_by_class(spark: SparkSession, tables_dir: str, class_code: str | None = None) -> DataFrame:
     """Published rows of one class (by default the class on the first stored grade row)."""
     if class_code is None:

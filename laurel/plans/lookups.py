@@ -53,5 +53,9 @@ def ranking_by_student(ranking: DataFrame, student_id: int) -> DataFrame:
     return rows_with(ranking, "student_id", student_id)
 
 
+def ranking_by_course(ranking: DataFrame, course_id: int = 189) -> DataFrame:
+    return rows_with(ranking, "course_id", course_id)
+
+
 def ranking_by_class(ranking: DataFrame, class_code: str) -> DataFrame:
     return rows_with_class(ranking, class_code)
