@@ -81,6 +81,13 @@ def lift_units(units: str | Column, floor: Decimal, target: Decimal, scale: int)
     return F.when((u >= lo) & (u < hi), F.lit(hi).cast("long")).otherwise(u)
 
 
+def access_score(weighted: str | Column, denominator: str | Column, floor: Decimal = Decimal("7.75"),
+                 target: Decimal = Decimal("8"), scale: int = 2) -> Column:
+    """The 0-10 access score: the unrounded average / 10 rounded half up, lifted from [floor, target)."""
+    units = round_ratio_units(weighted, col(denominator) * F.lit(10), scale)
+    return units_to_double(lift_units(units, floor, target, scale), scale)
+
+
 def fail_if(condition: Column, message: Column) -> Column:
     """A true literal that raises `message` for rows meeting `condition`; use it as a filter to assert."""
     return F.when(condition, F.raise_error(message)).otherwise(F.lit(True))

@@ -13,6 +13,8 @@ window; a join back on (cohort, average), sized by the planner from the written
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +70,37 @@ def rank_results(
     return attach_ranks(results, ranks, cohort, "merit_units"), ranks
 
 
+# Largest policy table read into the plan as literals.
+MAX_POLICY_ROWS = 10_000
+
+
+def policy_from_tables(
+    excluded_subjects: DataFrame, award_pools: DataFrame, base: RankingPolicy = DEFAULT_POLICY,
+    max_rows: int = MAX_POLICY_ROWS,
+) -> RankingPolicy | None:
+    """The policy with exclusions and pools taken from the policy tables, or None when they do not fit.
+
+    Policy tables are configuration: when each holds at most `max_rows` distinct rows (checked by reading
+    at most one row more) and the pools cover ranks 1..k once each, their values become literals of the
+    plan, so the exclusions reach the parquet reader like the fixed lists do.
+    """
+    excluded = excluded_subjects.select("semester", "subject_id").distinct().limit(max_rows + 1).collect()
+    pools = award_pools.select("merit_rank", "pool_pct").distinct().limit(max_rows + 1).collect()
+    if len(excluded) > max_rows or len(pools) > max_rows:
+        return None
+    by_rank = {int(r.merit_rank): Decimal(r.pool_pct) for r in pools}
+    if len(by_rank) != len(pools) or sorted(by_rank) != list(range(1, len(by_rank) + 1)):
+        return None
+    lists: dict[int, list[int]] = {sem: [] for sem in base.score_by_semester}
+    for r in excluded:
+        if r.semester in lists:
+            lists[r.semester].append(int(r.subject_id))
+    return base.with_options(
+        excluded_subjects={sem: tuple(sorted(ids)) for sem, ids in lists.items()},
+        award_pools=tuple(by_rank[r] for r in sorted(by_rank)),
+    )
+
+
 def merit_ranking(
     grades: DataFrame,
     policy: RankingPolicy = DEFAULT_POLICY,
@@ -77,9 +110,14 @@ def merit_ranking(
     """Computes the merit ranking of `grades` (columns as in the grades table; row_id not needed).
 
     Defaults reproduce the college's rules; see `RankingPolicy` for the variants. When `excluded_subjects`
-    or `award_pools` tables are given, they replace the policy's fixed lists. Text keys ignore case and
-    trailing spaces and report the smallest spelling. A zero denominator fails the job.
+    and `award_pools` tables are given, they replace the policy's fixed lists: read into the plan when
+    small, joined otherwise. Text keys ignore case and trailing spaces and report the smallest spelling. A
+    zero denominator fails the job.
     """
+    if excluded_subjects is not None and award_pools is not None:
+        from_tables = policy_from_tables(excluded_subjects, award_pools, policy)
+        if from_tables is not None:
+            policy, excluded_subjects, award_pools = from_tables, None, None
     totals = spelling_totals(scored_rows(grades, policy, excluded_subjects))
     ranked, _ = rank_results(results_from_totals(totals, policy), policy, award_pools)
     return ranked.select(*RANKING_COLUMNS)

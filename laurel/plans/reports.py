@@ -48,6 +48,14 @@ def access_fail_count(ranking: DataFrame, threshold: float = ACCESS_THRESHOLD) -
     return ranking.agg(F.count_if(F.col("access_score") < threshold).alias("failures"))
 
 
+def access_counts(ranking: DataFrame, threshold: float = ACCESS_THRESHOLD) -> DataFrame:
+    """Passes and failures in one pass; rows without an access score are in neither."""
+    return ranking.agg(
+        F.count_if(F.col("access_score") >= threshold).alias("passes"),
+        F.count_if(F.col("access_score") < threshold).alias("failures"),
+    )
+
+
 def scholarship_list(ranking: DataFrame) -> DataFrame:
     """Who receives a scholarship and how much, ordered by course, series, rank and student."""
     rows = ranking.filter(F.col("award_pct").isNotNull()).withColumn("series", class_series("class_code"))

@@ -33,16 +33,29 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_grades(df: DataFrame, table: str) -> None:
+    """Appends rows to a grades table given as a catalog name or a parquet folder, in one commit."""
+    if os.sep in table or table.startswith("file:"):
+        append_rows(df, table)
+    else:
+        df.write.mode("append").insertInto(table)
+
+
 def create_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Creates the database if absent, and (re)creates empty `grades` and `ranking` tables in it."""
+    """Creates the database if absent, and (re)creates empty `grades` and `ranking` tables in it.
+
+    A published ranking is a view over a snapshot; it is dropped like a table.
+    """
     from laurel.schema import GRADES_SCHEMA, RANKING_SCHEMA
 
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     for name, schema in (("grades", GRADES_SCHEMA), ("ranking", RANKING_SCHEMA)):
-        spark.sql(f"DROP VIEW IF EXISTS {database}.{name}")
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.catalog.createTable(f"{database}.{name}", schema=schema, source="parquet")
+        full = f"{database}.{name}"
+        if spark.catalog.tableExists(full):
+            kind = "VIEW" if spark.catalog.getTable(full).tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} {full}")
+        spark.catalog.createTable(full, schema=schema, source="parquet")
 
 
 def add_column(spark: SparkSession, table: str, name: str, data_type: str) -> DataFrame:

@@ -165,3 +165,17 @@ def test_per_student_results_read_grades_once_pruned_and_filtered(spark, scratch
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert "PushedFilters: [Or(And(EqualTo(semester,1)" in plan
     assert "nac_1" not in plan.split("ReadSchema:")[1].splitlines()[0]
+
+
+def test_large_or_gapped_policy_tables_fall_back_to_joins(spark):
+    grades = golden_grades(spark)
+    excluded = spark.createDataFrame([(1, 441), (1, 448), (1, 2627), (1, 3528), (2, 441), (2, 448)],
+                                     "semester int, subject_id int")
+    gapped = spark.createDataFrame([(1, Decimal("70")), (3, Decimal("30.5"))], "merit_rank int, pool_pct decimal(12,2)")
+    assert merit.policy_from_tables(excluded, gapped) is None
+    ranking = merit.merit_ranking(grades, excluded_subjects=excluded, award_pools=gapped)
+    awards = {(r.student_id, r.award_pct) for r in ranking.filter("course_id = 189").collect()}
+    assert (4, 30.5) in awards and (3, None) in awards and (1, 35.0) in awards
+    small = merit.policy_from_tables(excluded, gapped.filter("merit_rank = 1"), max_rows=10)
+    assert small.award_pools == (Decimal("70.00"),)
+    assert merit.policy_from_tables(excluded, gapped, max_rows=1) is None

@@ -82,3 +82,16 @@ def test_row_ids_split_a_hot_run_of_equal_rows(spark):
     df = spark.range(5000).select(F.lit(7).alias("k"), (F.col("id") % 2).alias("v"))
     numbered = assign_row_ids(df, ["k"], start=10, partitions=8)
     assert sorted(r.row_id for r in numbered.collect()) == list(range(10, 5010))
+
+
+def test_create_tables_and_append_to_catalog_grades(spark, scratch):
+    from laurel.sources.tables import append_grades, create_tables
+
+    create_tables(spark, "laurel_test_db", location=f"{scratch}/db")
+    grades = grade_rows(spark, [{"student_id": 1}, {"student_id": 1}])
+    append_grades(grades, "laurel_test_db.grades")
+    append_grades(grades, "laurel_test_db.grades")
+    assert spark.table("laurel_test_db.grades").count() == 4
+    create_tables(spark, "laurel_test_db", location=f"{scratch}/db")
+    assert spark.table("laurel_test_db.grades").count() == 0
+    assert spark.table("laurel_test_db.ranking").columns[-1] == "course_id"
