@@ -28,9 +28,27 @@ def rows_with(table: DataFrame, column: str, value: object) -> DataFrame:
     return table.filter(F.col(column) == F.lit(value))
 
 
+def class_code_bounds(class_code: str) -> tuple[str, str] | None:
+    """A range of raw values holding every spelling of an ASCII class code that differs in case or trailing
+    spaces: from its upper-case form to its lower-case form followed by the highest character.
+
+    The range lets the parquet reader skip row groups by their min/max statistics; it is only used for ASCII
+    codes, where every upper-case letter sorts before its lower-case form.
+    """
+    base = class_code.rstrip(" ")
+    if not base.isascii():
+        return None
+    return base.upper(), base.lower() + "\uffff"
+
+
 def rows_with_class(table: DataFrame, class_code: str) -> DataFrame:
     """All rows whose class code equals `class_code` ignoring case and trailing spaces."""
-    return table.filter(text_key("class_code") == text_key(F.lit(class_code)))
+    exact = text_key("class_code") == text_key(F.lit(class_code))
+    bounds = class_code_bounds(class_code)
+    if bounds is None:
+        return table.filter(exact)
+    low, high = bounds
+    return table.filter((F.col("class_code") >= F.lit(low)) & (F.col("class_code") <= F.lit(high)) & exact)
 
 
 def grades_by_student(grades: DataFrame, student_id: int) -> DataFrame:

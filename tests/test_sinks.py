@@ -95,3 +95,13 @@ def test_create_tables_and_append_to_catalog_grades(spark, scratch):
     create_tables(spark, "laurel_test_db", location=f"{scratch}/db")
     assert spark.table("laurel_test_db.grades").count() == 0
     assert spark.table("laurel_test_db.ranking").columns[-1] == "course_id"
+
+
+def test_class_lookup_matches_every_spelling_and_pushes_a_range(spark):
+    from laurel.plans import lookups
+
+    rows = [{"class_code": c} for c in ["1DKA", "1dka ", "1Dka", "1DKB", "1DK", " 1DKA", "1DKA  ", "2DKA"]]
+    grades = grade_rows(spark, rows)
+    found = sorted(r.class_code for r in lookups.grades_by_class(grades, "1dKa ").collect())
+    assert found == ["1DKA", "1DKA  ", "1Dka", "1dka "]
+    assert lookups.class_code_bounds("Ção") is None
