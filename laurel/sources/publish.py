@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from laurel.operators.row_ids import assign_row_ids
-from laurel.schema import RANKING_SCHEMA, RESULT_KEY
+from laurel.schema import RANKING_SCHEMA
 
 
 def _quote(name: str) -> str:
@@ -35,8 +35,8 @@ def publish(df: DataFrame, location: str, view: str) -> DataFrame:
 
 
 def publish_ranking(ranking: DataFrame, location: str, view: str = "ranking") -> DataFrame:
-    """Numbers the ranking's rows 1..n (by result key) and publishes it as the new `view` snapshot."""
-    numbered = assign_row_ids(ranking, RESULT_KEY)
+    """Numbers the ranking's rows 1..n (in no particular order) and publishes it as the new `view` snapshot."""
+    numbered = assign_row_ids(ranking, None)
     return publish(numbered.select(*RANKING_SCHEMA.fieldNames()), location, view)
 
 
