@@ -21,15 +21,6 @@ from laurel.streaming import ledger
 from laurel.streaming.ledger import folder_of, stream_reader
 
 
-def publish_batch_result(location: str, view: str):
-    """foreachBatch body that publishes each batch's complete result table as a new snapshot of `view`."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, location, view)
-
-    return run
-
-
 def refresh_from_batch(location: str, view: str, policy: RankingPolicy = DEFAULT_POLICY):
     """foreachBatch body: fold the batch into the spelling totals, then republish the ranking."""
     totals_dir = os.path.join(location, "totals")
