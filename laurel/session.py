@@ -70,3 +70,16 @@ def materialize(df, purpose: str):
     path = scratch_path(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df):
+    """Spreads a small input over all cores before CPU-heavy per-row work.
+
+    An input read as fewer partitions than the session's default parallelism (one small file is one task)
+    is repartitioned round-robin to that parallelism; a large input, already split into many partitions,
+    is returned unchanged, so no extra exchange is added where the data is big.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
