@@ -91,9 +91,9 @@ def course_access_summary(ranking: DataFrame, threshold: float = ACCESS_THRESHOL
         F.count_if(F.col("access_score") < threshold).alias("failures"),
         F.count_if(F.col("access_score").isNull()).alias("no_score"),
     )
-    judged = F.col("passes") + F.col("failures")
+    assessed = F.col("passes") + F.col("failures")
     return summary.withColumn(
-        "pass_rate", F.when(judged > 0, F.col("passes").cast("double") / judged.cast("double"))
+        "pass_rate", F.when(assessed > 0, F.col("passes").cast("double") / assessed.cast("double"))
     )
 
 

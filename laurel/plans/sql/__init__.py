@@ -8,10 +8,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL text stating what the job `name` returns."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
-def available() -> list[str]:
+def stated_jobs() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

@@ -19,9 +19,9 @@ per_row AS (
              course_name, subject_id, subject_name, credit_hours, nac_1, ps_1, average_1, nac_2, ps_2, average_2,
              partial_average, exam_score, final_average, outcome
 ),
-verdict AS (
+agreement AS (
     SELECT p.file_name, bool_and(p.holders = n.uploads AND p.least = p.most) AS same
     FROM per_row p JOIN names n USING (file_name) GROUP BY p.file_name
 )
 SELECT n.file_name, n.uploads, n.file_ids, coalesce(v.same, true) AS same_rows
-FROM names n LEFT JOIN verdict v USING (file_name)
+FROM names n LEFT JOIN agreement v USING (file_name)

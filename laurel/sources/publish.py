@@ -38,7 +38,3 @@ def publish_ranking(ranking: DataFrame, location: str, view: str = "ranking") ->
     """Numbers the ranking's rows 1..n (in no particular order) and publishes it as the new `view` snapshot."""
     numbered = assign_row_ids(ranking, None)
     return publish(numbered.select(*RANKING_SCHEMA.fieldNames()), location, view)
-
-
-def read_published(spark: SparkSession, view: str = "ranking") -> DataFrame:
-    return spark.table(view)

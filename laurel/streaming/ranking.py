@@ -61,7 +61,3 @@ def stream_ranking_refresh(
         .trigger(availableNow=True)
         .start()
     )
-
-
-def current_ranking(spark: SparkSession, view: str = "ranking") -> DataFrame:
-    return spark.table(view)

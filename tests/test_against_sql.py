@@ -9,11 +9,11 @@ import pytest
 
 from conftest import data_dir
 from laurel import jobs
-from laurel.plans.sql import available, reference_sql
+from laurel.plans.sql import sql_statement, stated_jobs
 
 TABLES = ["grades", "published_ranking", "sheet_files", "sheet_rows", "excluded_subjects", "award_pools"]
 # Jobs whose stand-in input is prepared outside the library are checked elsewhere.
-LIBRARY_JOBS = [name for name in available() if hasattr(jobs, name)]
+LIBRARY_JOBS = [name for name in stated_jobs() if hasattr(jobs, name)]
 
 
 def normalise(value):
@@ -42,7 +42,7 @@ def test_job_matches_sql(spark, scale, name):
     folder = data_dir(scale)
     con = duck(folder)
     try:
-        expected = con.execute(reference_sql(name)).fetchall()
+        expected = con.execute(sql_statement(name)).fetchall()
         columns = [c[0] for c in con.description]
     except duckdb.Error as failure:
         # The statement itself fails on this data (a zero denominator); the job must fail as well.

@@ -105,3 +105,13 @@ def test_class_lookup_matches_every_spelling_and_pushes_a_range(spark):
     found = sorted(r.class_code for r in lookups.grades_by_class(grades, "1dKa ").collect())
     assert found == ["1DKA", "1DKA  ", "1Dka", "1dka "]
     assert lookups.class_code_bounds("Ção") is None
+
+
+def test_scan_table_reads_only_the_chosen_columns(spark, scratch):
+    from laurel.sources.tables import scan_table
+
+    grade_rows(spark, [{"student_id": 1}]).write.parquet(f"{scratch}/g.parquet")
+    scanned = scan_table(spark, f"{scratch}/g.parquet", ["row_id", "student_id"])
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<row_id:bigint,student_id:int>" in plan
+    assert scanned.collect()[0].student_id == 1
