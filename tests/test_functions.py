@@ -6,7 +6,6 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from laurel.functions.columns import access_score, class_series, round_ratio_half_up, text_key
 
