@@ -75,3 +75,23 @@ def test_stream_ranking_refresh_equals_batch_ranking(spark, scratch):
     assert sorted_rows(spark.table("stream_rank_test"), RANKING_COLUMNS) == sorted_rows(
         merit.merit_ranking(grades), RANKING_COLUMNS
     )
+
+
+def test_stream_ranking_refresh_resumes_after_a_stop(spark, scratch):
+    tables = data_dir("sf0.001")
+    grades = read_table(spark, tables, "grades")
+    landing = f"{scratch}/grades"
+    location = f"{scratch}/rank"
+    first = grades.filter("row_id <= 1000")
+    split_into_files(first, landing, 2, "row_id")
+    stream_ranking.stream_ranking_refresh(spark, landing, location, view="resume_rank_test",
+                                          files_per_batch=1).awaitTermination()
+    assert sorted_rows(spark.table("resume_rank_test"), RANKING_COLUMNS) == sorted_rows(
+        merit.merit_ranking(first), RANKING_COLUMNS
+    )
+    split_into_files(grades.filter("row_id > 1000"), landing, 2, "row_id")
+    stream_ranking.stream_ranking_refresh(spark, landing, location, view="resume_rank_test",
+                                          files_per_batch=1).awaitTermination()
+    assert sorted_rows(spark.table("resume_rank_test"), RANKING_COLUMNS) == sorted_rows(
+        merit.merit_ranking(grades), RANKING_COLUMNS
+    )
