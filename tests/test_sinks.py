@@ -115,3 +115,12 @@ def test_scan_table_reads_only_the_chosen_columns(spark, scratch):
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<row_id:bigint,student_id:int>" in plan
     assert scanned.collect()[0].student_id == 1
+
+
+def test_database_export_keeps_repeated_rows(spark):
+    url = "jdbc:derby:memory:laurel_repeat;create=true"
+    driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    frame = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "n int, t string").repartition(2)
+    jdbc.write_jdbc(frame, url, "REPEATS", driver=driver)
+    back = jdbc.read_jdbc(spark, url, "REPEATS", driver=driver)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted([(1, "a"), (1, "a"), (2, None)], key=repr)
