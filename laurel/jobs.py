@@ -59,6 +59,11 @@ def merit_ranking_with_policy(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def award_budget_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scholarship percentage a fresh ranking grants per course and term."""
+    return merit.award_budget_by_term(_grades(spark, tables_dir))
+
+
 def eligible_grade_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merit.eligible_grade_rows(_grades(spark, tables_dir))
 

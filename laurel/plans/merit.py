@@ -252,3 +252,17 @@ def unranked_students(grades: DataFrame, policy: RankingPolicy = DEFAULT_POLICY)
         *RESULT_KEY, "rows",
         F.when(scored, F.lit("excluded_subject")).otherwise(F.lit("semester")).alias("reason"),
     )
+
+
+def award_budget_by_term(grades: DataFrame, policy: RankingPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Scholarship percentage a fresh ranking grants per course and term, before it is published.
+
+    Cohorts mix terms, so a term's budget is the sum of the shares its own rows receive. One row per
+    course, year and semester with at least one award: awarded_rows, students (distinct) and award_total.
+    """
+    awarded = merit_ranking(grades, policy).filter(F.col("award_pct").isNotNull())
+    return awarded.groupBy("course_id", "year", "semester").agg(
+        F.count(F.lit(1)).alias("awarded_rows"),
+        F.count_distinct("student_id").alias("students"),
+        F.sum(F.col("award_pct").cast("decimal(20,2)")).cast("double").alias("award_total"),
+    )

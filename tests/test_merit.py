@@ -179,3 +179,15 @@ def test_large_or_gapped_policy_tables_fall_back_to_joins(spark):
     small = merit.policy_from_tables(excluded, gapped.filter("merit_rank = 1"), max_rows=10)
     assert small.award_pools == (Decimal("70.00"),)
     assert merit.policy_from_tables(excluded, gapped, max_rows=1) is None
+
+
+def test_loading_the_same_rows_twice_doubles_counts_not_averages(spark):
+    grades = golden_grades(spark)
+    once = {(r.student_id, r.student_name, r.semester): r for r in merit.merit_ranking(grades).collect()}
+    twice = merit.merit_ranking(grades.unionByName(grades)).collect()
+    for r in twice:
+        before = once[(r.student_id, r.student_name, r.semester)]
+        assert r.subject_count == 2 * before.subject_count
+        assert (r.merit_average, r.access_score, r.merit_rank) == (
+            before.merit_average, before.access_score, before.merit_rank
+        )
