@@ -56,11 +56,14 @@ def rank_results(
     """Ranks result rows within their cohort and splits the pools.
 
     Returns (ranked rows, per-score table). The per-score table has one row per cohort and distinct
-    average: merit_units, ties, merit_rank, award_units, award_pct. The result rows are written once to the
-    checkpoint folder, as both the per-score table and the join read them.
+    average: merit_units, ties, merit_rank, award_units, award_pct. The result rows, pruned to the columns
+    the ranking reports, are written once to the checkpoint folder, as both the per-score table and the join
+    read them.
     """
     cohort = list(policy.cohort)
-    results = materialize(results, "merit-results")
+    needed = [c for c in RANKING_COLUMNS if c not in ("merit_rank", "award_pct")]
+    needed += [c for c in ("merit_units", *cohort) if c not in needed]
+    results = materialize(results.select(*needed), "merit-results")
     ranks = score_ranks(results, cohort, "merit_units")
     if award_pools is None:
         ranks = split_awards(ranks, pool_for_rank(policy.award_pools), policy.award_scale)
