@@ -124,3 +124,13 @@ def test_database_export_keeps_repeated_rows(spark):
     jdbc.write_jdbc(frame, url, "REPEATS", driver=driver)
     back = jdbc.read_jdbc(spark, url, "REPEATS", driver=driver)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted([(1, "a"), (1, "a"), (2, None)], key=repr)
+
+
+def test_command_line_lists_and_runs_jobs(spark, scratch, capsys):
+    from conftest import data_dir
+    from laurel.__main__ import job_names, main
+
+    names = job_names()
+    assert "merit_ranking" in names and "grades_by_course" in names and len(names) >= 55
+    main(["run", "award_count", data_dir("sf0.001"), "--output", f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").first().award_count >= 0
