@@ -19,6 +19,8 @@ def _keyed(df: DataFrame) -> DataFrame:
 def ranking_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     """Result keys added, removed or changed between the `old` (published) and `new` rankings.
 
+    `new` has one row per result key, as `merit_ranking` returns it.
+
     Keys match ignoring case and trailing spaces in names and class codes. Where several old rows share a
     key, the one with the smallest row_id stands for it. A key is changed when rank, award, average or access
     score differ (two nulls are equal); unchanged keys are left out. Text is reported as the smallest spelling
@@ -30,9 +32,10 @@ def ranking_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     old_side = _keyed(old).groupBy(*keys).agg(
         F.min("student_name").alias("old_name"), F.min("class_code").alias("old_class"), first_old.alias("o")
     )
-    new_side = _keyed(new).groupBy(*keys).agg(
-        F.min("student_name").alias("new_name"), F.min("class_code").alias("new_class"),
-        F.min(F.struct(*values)).alias("n"),
+    # A computed ranking has one row per result key already, so its side needs no grouping.
+    new_side = _keyed(new).select(
+        *keys, F.col("student_name").alias("new_name"), F.col("class_code").alias("new_class"),
+        F.struct(*values).alias("n"),
     )
     joined = old_side.join(new_side, on=keys, how="full_outer")
     differs = None
