@@ -254,7 +254,8 @@ def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_grade_sheets(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Loads accepted uploads: appends their rows to the grades store at `target` and returns them."""
+    """Loads accepted uploads: appends their rows to the grades store at `target` (by default a new folder)
+    and returns the store's rows."""
     rows = loading.load_grade_sheets(*_sheets(spark, tables_dir), _grades(spark, tables_dir))
     target = target or scratch_path(spark, "grade-loads")
     append_rows(rows, target)

@@ -42,3 +42,20 @@ def test_text_key_and_series(spark):
     df = spark.createDataFrame([("1a ",), (" 1A",), ("",), ("Ção  ",)], "c string")
     rows = df.select(text_key("c").alias("k"), class_series("c").alias("s")).collect()
     assert [(r.k, r.s) for r in rows] == [("1A", "1"), (" 1A", " "), ("", ""), ("ÇÃO", "Ç")]
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.tuples(st.none() | st.integers(-3, 3), st.none() | st.sampled_from(["a", "B", "b ", "é", ""])),
+                min_size=0, max_size=60))
+def test_row_ids_match_a_plain_sort(spark, rows):
+    from laurel.operators.row_ids import assign_row_ids
+
+    df = spark.createDataFrame(rows, "k int, t string").repartition(3)
+    numbered = assign_row_ids(df, ["k", "t"], start=1, partitions=4).collect()
+    assert sorted(r.row_id for r in numbered) == list(range(1, len(rows) + 1))
+
+    def key(row):
+        return tuple((v is not None, v.encode("utf-8") if isinstance(v, str) else v) for v in row)
+
+    by_id = [(r.k, r.t) for r in sorted(numbered, key=lambda r: r.row_id)]
+    assert by_id == sorted(rows, key=key)
