@@ -65,74 +65,91 @@ def award_budget_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def eligible_grade_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade rows that count toward the merit average, each with the score it contributes."""
     return merit.eligible_grade_rows(_grades(spark, tables_dir))
 
 
 def enrolment_denominators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each enrolment's eligible hours per semester and the denominator its merit average divides by."""
     return merit.enrolment_denominators(_grades(spark, tables_dir))
 
 
 def subject_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each eligible row adds to its merit average: credit_hours x score / enrolment denominator."""
     return merit.subject_contributions(_grades(spark, tables_dir))
 
 
 def student_term_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Term averages and access scores without ranking; `lifted` marks scores raised to the access target."""
     return merit.student_term_averages(_grades(spark, tables_dir))
 
 
 def cohort_tie_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each cohort and awarded rank: members, their average, each member's share and the total granted."""
     return merit.cohort_tie_groups(_grades(spark, tables_dir))
 
 
 def mixed_denominator_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Semester-2 results divided by their enrolment's semester-1 hours instead of their own."""
     return merit.mixed_denominator_terms(_grades(spark, tables_dir))
 
 
 def zero_hour_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrolments whose denominator is zero; the ranking fails on these, so they are found beforehand."""
     return merit.zero_hour_enrolments(_grades(spark, tables_dir))
 
 
 def unranked_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student terms present in grades that get no ranking row because none of their rows is eligible."""
     return merit.unranked_students(_grades(spark, tables_dir))
 
 
 def null_score_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible rows whose term score is missing; they count as zero in the merit average."""
     return merit.null_score_rows(_grades(spark, tables_dir))
 
 
 # Grade data checks and catalogs ------------------------------------------------------------------------------
 
 def duplicate_grade_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of grade rows equal in all 20 columns but row_id (nulls equal), with two or more rows."""
     return quality.duplicate_grade_rows(_grades(spark, tables_dir))
 
 
 def name_spelling_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student ids written with two or more names, compared ignoring case and trailing spaces."""
     return quality.name_spelling_conflicts(_grades(spark, tables_dir))
 
 
 def class_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrolments whose class code occurs in two or more exact spellings differing in case or trailing spaces."""
     return quality.class_code_variants(_grades(spark, tables_dir))
 
 
 def grade_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course: rows, repeated rows, blank students, zero hours, unknown semesters, null and odd scores."""
     return quality.grade_quality_report(_grades(spark, tables_dir))
 
 
 def course_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Courses of grades: prevailing name, number of exact spellings, rows and distinct students."""
     return quality.course_catalog(_grades(spark, tables_dir))
 
 
 def subject_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subjects of grades: prevailing name and credit hours, rows, and the number of courses teaching it."""
     return quality.subject_catalog(_grades(spark, tables_dir))
 
 
 def approx_distinct_students_by_course(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct students per course (HyperLogLog++), within a few `relative_error` of the count."""
     return quality.approx_distinct_students_by_course(_grades(spark, tables_dir))
 
 
 # Reports on the published ranking ---------------------------------------------------------------------------
 
 def ranking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored row, without student identity, ordered by course and then series (not by rank)."""
     return reports.ranking_report(_published(spark, tables_dir))
 
 
@@ -142,46 +159,57 @@ def course_ranking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def award_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of scholarships granted: rows with an award."""
     return reports.award_count(_published(spark, tables_dir))
 
 
 def access_pass_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose access score grants the learning platform (at least the threshold)."""
     return reports.access_pass_count(_published(spark, tables_dir))
 
 
 def access_fail_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose access score is below the threshold; rows without a score are in neither count."""
     return reports.access_fail_count(_published(spark, tables_dir))
 
 
 def scholarship_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who receives a scholarship and how much, ordered by course, series, rank and student."""
     return reports.scholarship_list(_published(spark, tables_dir))
 
 
 def award_totals_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course and series: awarded rows, total percentage granted, and how many awarded ranks are shared."""
     return reports.award_totals_by_cohort(_published(spark, tables_dir))
 
 
 def course_access_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course: ranked rows, passes, failures, rows without a score, and the pass rate."""
     return reports.course_access_summary(_published(spark, tables_dir))
 
 
 def multi_award_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students holding scholarships on two or more rows, across terms, names or courses."""
     return reports.multi_award_students(_published(spark, tables_dir))
 
 
 def cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course and series: rows, distinct students, distinct classes (ignoring case) and deepest rank."""
     return reports.cohort_sizes(_published(spark, tables_dir))
 
 
 def student_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per student, every ranking row in term order, and the number of awards held."""
     return reports.student_rank_history(_published(spark, tables_dir))
 
 
 def approx_average_quantiles_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles of merit averages per course and series, each within n / accuracy ranks of the exact one."""
     return reports.approx_average_quantiles_by_cohort(_published(spark, tables_dir))
 
 
 def ranking_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows that break a ranking rule: rank_ok, award_ok and access_ok say which."""
     return reports.ranking_integrity_check(_published(spark, tables_dir))
 
 
@@ -193,6 +221,7 @@ def ranking_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Lookups -------------------------------------------------------------------------------------------------
 
 def scan_grade_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking-relevant columns of grades; only these are read from storage."""
     return lookups.scan_grade_columns(_grades(spark, tables_dir))
 
 
@@ -210,10 +239,12 @@ def grades_by_student(spark: SparkSession, tables_dir: str, student_id: int | No
 
 
 def grades_by_course(spark: SparkSession, tables_dir: str, course_id: int = 189) -> DataFrame:
+    """Grade rows of one course (by default 189)."""
     return lookups.grades_by_course(_grades(spark, tables_dir), course_id)
 
 
 def grades_by_subject(spark: SparkSession, tables_dir: str, subject_id: int = 441) -> DataFrame:
+    """Grade rows of one subject (by default 441)."""
     return lookups.grades_by_subject(_grades(spark, tables_dir), subject_id)
 
 
@@ -246,10 +277,12 @@ def ranking_by_class(spark: SparkSession, tables_dir: str, class_code: str | Non
 # Loading -------------------------------------------------------------------------------------------------
 
 def validate_grade_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload: whether it can be loaded and which headers, numbers or texts break the rules."""
     return loading.validate_grade_sheets(*_sheets(spark, tables_dir))
 
 
 def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File names uploaded two or more times, their uploads in time order, and whether all carry the same rows."""
     return loading.duplicate_uploads(*_sheets(spark, tables_dir))
 
 
@@ -271,6 +304,7 @@ def load_grade_sheets_lenient(spark: SparkSession, tables_dir: str, target: str
 
 
 def load_latest_sheet_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the latest accepted upload of each file name; earlier uploads of that name are superseded."""
     return loading.load_latest_sheet_versions(*_sheets(spark, tables_dir), _grades(spark, tables_dir))
 
 
