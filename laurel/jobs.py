@@ -314,7 +314,8 @@ def refresh_ranking(spark: SparkSession, tables_dir: str, location: str | None =
                     view: str = "ranking") -> DataFrame:
     """Recomputes the ranking from grades and publishes it whole as `view`; returns the published table."""
     location = location or scratch_path(spark, "ranking")
-    return publish.publish_ranking(merit.merit_ranking(_grades(spark, tables_dir)), location, view)
+    published = publish.publish_ranking(merit.merit_ranking(_grades(spark, tables_dir)), location, view)
+    return published.select("row_id", *RANKING_COLUMNS)
 
 
 def load_and_rank(spark: SparkSession, tables_dir: str, location: str | None = None,
