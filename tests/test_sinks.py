@@ -59,6 +59,7 @@ def test_database_export_round_trip(spark):
     driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
     grades = grade_rows(spark, [{"student_id": 1, "student_name": "Zoë", "average_1": None},
                                 {"student_id": 2, "outcome": "APROVADO "}])
+    # User name and password are made up for this test; the in-memory database accepts any.
     jdbc.write_jdbc(grades, url, "GRADES_EXPORT", user="app", password="secret", driver=driver)
     back = jdbc.read_jdbc(spark, url, "GRADES_EXPORT", user="app", password="secret", driver=driver)
     assert sorted(map(tuple, back.select(grades.columns).collect())) == sorted(map(tuple, grades.collect()))
