@@ -50,27 +50,30 @@ def results_from_totals(totals: DataFrame, policy: RankingPolicy = DEFAULT_POLIC
     return term_results(totals, policy)
 
 
+def score_table(
+    results: DataFrame, policy: RankingPolicy = DEFAULT_POLICY, award_pools: DataFrame | None = None
+) -> DataFrame:
+    """One row per cohort and distinct average: merit_units, ties, merit_rank, award_units, award_pct."""
+    ranks = score_ranks(results, list(policy.cohort), "merit_units")
+    if award_pools is None:
+        return split_awards(ranks, pool_for_rank(policy.award_pools), policy.award_scale)
+    with_pools = split_awards(pools_from_table(ranks, award_pools), F.col("pool_pct"), policy.award_scale)
+    return with_pools.drop("pool_pct")
+
+
 def rank_results(
     results: DataFrame, policy: RankingPolicy = DEFAULT_POLICY, award_pools: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
     """Ranks result rows within their cohort and splits the pools.
 
-    Returns (ranked rows, per-score table). The per-score table has one row per cohort and distinct
-    average: merit_units, ties, merit_rank, award_units, award_pct. The result rows, pruned to the columns
-    the ranking reports, are written once to the checkpoint folder, as both the per-score table and the join
-    read them.
+    The result rows, pruned to the columns the ranking reports, are written once to the checkpoint folder,
+    as both the per-average table (`score_table`) and the join back read them.
     """
     cohort = list(policy.cohort)
     needed = [c for c in RANKING_COLUMNS if c not in ("merit_rank", "award_pct")]
     needed += [c for c in ("merit_units", *cohort) if c not in needed]
     results = materialize(results.select(*needed), "merit-results")
-    ranks = score_ranks(results, cohort, "merit_units")
-    if award_pools is None:
-        ranks = split_awards(ranks, pool_for_rank(policy.award_pools), policy.award_scale)
-    else:
-        ranks = split_awards(pools_from_table(ranks, award_pools), F.col("pool_pct"), policy.award_scale)
-        ranks = ranks.drop("pool_pct")
-    return attach_ranks(results, ranks, cohort, "merit_units"), ranks
+    return attach_ranks(results, score_table(results, policy, award_pools), cohort, "merit_units")
 
 
 # Largest policy table read into the plan as literals.
@@ -122,14 +125,12 @@ def merit_ranking(
         if from_tables is not None:
             policy, excluded_subjects, award_pools = from_tables, None, None
     totals = spelling_totals(scored_rows(grades, policy, excluded_subjects))
-    ranked, _ = rank_results(results_from_totals(totals, policy), policy, award_pools)
-    return ranked.select(*RANKING_COLUMNS)
+    return rank_results(results_from_totals(totals, policy), policy, award_pools).select(*RANKING_COLUMNS)
 
 
 def ranking_from_totals(totals: DataFrame, policy: RankingPolicy = DEFAULT_POLICY) -> DataFrame:
     """The merit ranking from stored spelling totals (see `spelling_totals`), as used by incremental refresh."""
-    ranked, _ = rank_results(results_from_totals(totals, policy), policy)
-    return ranked.select(*RANKING_COLUMNS)
+    return rank_results(results_from_totals(totals, policy), policy).select(*RANKING_COLUMNS)
 
 
 def student_term_averages(grades: DataFrame, policy: RankingPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -156,7 +157,7 @@ def cohort_tie_groups(grades: DataFrame, policy: RankingPolicy = DEFAULT_POLICY)
     if list(policy.cohort[:2]) != ["course_id", "series"]:
         raise ValueError("cohort_tie_groups reports course and series cohorts")
     results = results_from_totals(spelling_totals(scored_rows(grades, policy)), policy)
-    _, ranks = rank_results(results, policy)
+    ranks = score_table(results, policy)
     awarded = ranks.filter(F.col("merit_rank") <= len(policy.award_pools))
     scale = policy.award_scale
     return awarded.select(
