@@ -208,6 +208,12 @@ def approx_average_quantiles_by_cohort(spark: SparkSession, tables_dir: str) ->
     return reports.approx_average_quantiles_by_cohort(_published(spark, tables_dir))
 
 
+def enrolment_rank_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each student's best rank per course and term in the published ranking, and its change since their
+    previous ranked term."""
+    return reports.enrolment_rank_trend(_published(spark, tables_dir))
+
+
 def ranking_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows that break a ranking rule: rank_ok, award_ok and access_ok say which."""
     return reports.ranking_integrity_check(_published(spark, tables_dir))

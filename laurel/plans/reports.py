@@ -8,7 +8,7 @@ from __future__ import annotations
 
 
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laurel.functions.columns import class_series, text_key
@@ -167,3 +167,28 @@ def ranking_integrity_check(ranking: DataFrame, policy: RankingPolicy = DEFAULT_
     return checked.filter(~(F.col("rank_ok") & F.col("award_ok") & F.col("access_ok")))
 
 
+
+
+def enrolment_rank_trend(ranking: DataFrame) -> DataFrame:
+    """Per student, course and term: the best rank held and its average, and the change since the student's
+    previous ranked term in that course (positive when the rank improved).
+
+    Rows are first reduced to one per student, course and term, so the window that orders a student's terms
+    spans at most two rows per calendar year, however many rows one student id holds. Among a term's rows
+    the best is the smallest rank (unranked last), then the highest average.
+    """
+    no_rank = F.lit(2**31 - 1)
+    preference = F.struct(
+        F.coalesce(F.col("merit_rank"), no_rank).alias("rank"),
+        F.coalesce(-F.col("merit_average"), F.lit(float("inf"))).alias("neg_average"),
+    )
+    per_term = ranking.groupBy("student_id", "course_id", "year", "semester").agg(F.min(preference).alias("best"))
+    terms = Window.partitionBy("student_id", "course_id").orderBy("year", "semester")
+    best_rank = F.when(F.col("best.rank") != no_rank, F.col("best.rank"))
+    best_average = F.when(F.col("best.neg_average") != F.lit(float("inf")), -F.col("best.neg_average"))
+    trend = per_term.select(
+        "student_id", "course_id", "year", "semester",
+        best_rank.alias("best_rank"), best_average.alias("best_average"),
+    )
+    previous = F.lag("best_rank").over(terms)
+    return trend.select("*", previous.alias("previous_rank"), (previous - F.col("best_rank")).alias("rank_change"))
