@@ -244,6 +244,14 @@ def grades_by_student(spark: SparkSession, tables_dir: str, student_id: int | No
     return lookups.grades_by_student(_grades(spark, tables_dir), student_id)
 
 
+def grade_history_by_student(spark: SparkSession, tables_dir: str, student_id: int | None = None) -> DataFrame:
+    """One student's grade rows with term score, whether each counted and what it added (by default the
+    student on the first stored grade row)."""
+    if student_id is None:
+        student_id = _first_grade_row(spark, tables_dir)["student_id"]
+    return merit.grade_history_by_student(_grades(spark, tables_dir), student_id)
+
+
 def grades_by_course(spark: SparkSession, tables_dir: str, course_id: int = 189) -> DataFrame:
     """Grade rows of one course (by default 189)."""
     return lookups.grades_by_course(_grades(spark, tables_dir), course_id)

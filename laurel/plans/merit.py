@@ -270,3 +270,20 @@ def award_budget_by_term(grades: DataFrame, policy: RankingPolicy = DEFAULT_POLI
         F.count_distinct("student_id").alias("students"),
         F.sum(F.col("award_pct").cast("decimal(20,2)")).cast("double").alias("award_total"),
     )
+
+
+def grade_history_by_student(grades: DataFrame, student_id: int, policy: RankingPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Every grade row of one student with its term score, whether it counted, and what it added.
+
+    For appeals of a ranking: contribution is credit_hours x score / the enrolment's denominator for rows
+    that counted, null otherwise. Both the rows and the denominators are filtered to the student before
+    anything moves, so the lookup reads and shuffles only that student's data.
+    """
+    own = grades.filter(F.col("student_id") == F.lit(student_id))
+    counted = eligibility_condition(policy)
+    rows = with_term_score(own, policy).withColumn("counted", F.coalesce(counted, F.lit(False)))
+    contributions = subject_contributions(own, policy).select("row_id", "contribution")
+    return rows.join(contributions, "row_id", "left").select(
+        "row_id", "student_id", "student_name", "year", "semester", "class_code", "course_id", "subject_id",
+        "credit_hours", "term_score", "counted", "contribution",
+    )
