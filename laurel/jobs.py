@@ -8,6 +8,7 @@ in the session's checkpoint folder unless given a location, and return what they
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -371,12 +372,13 @@ def resume_grade_load(spark: SparkSession, tables_dir: str, location: str | None
 def upload_volume_by_day(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Streams the uploads through the per-day, per-course counter and returns the final counts."""
     location = location or scratch_path(spark, "upload-volume")
+    view = f"upload_volume_{uuid.uuid4().hex[:12]}"
     query = uploads.stream_upload_volume(
         spark, table_path(tables_dir, "sheet_files"), read_table(spark, tables_dir, "sheet_rows"), location,
-        view="upload_volume",
+        view=view,
     )
     query.awaitTermination()
-    return spark.table("upload_volume")
+    return spark.table(view)
 
 
 def stream_load_grade_sheets(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
@@ -393,10 +395,10 @@ def stream_load_grade_sheets(spark: SparkSession, tables_dir: str, location: str
 def stream_ranking_refresh(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Streams grades through the incremental ranking refresh and returns the last published ranking."""
     location = location or scratch_path(spark, "stream-ranking")
-    query = streaming_ranking.stream_ranking_refresh(spark, table_path(tables_dir, "grades"), location,
-                                                     view="streamed_ranking")
+    view = f"streamed_ranking_{uuid.uuid4().hex[:12]}"
+    query = streaming_ranking.stream_ranking_refresh(spark, table_path(tables_dir, "grades"), location, view=view)
     query.awaitTermination()
-    return spark.table("streamed_ranking").select(*RANKING_COLUMNS)
+    return spark.table(view).select(*RANKING_COLUMNS)
 
 
 # Learned checks ------------------------------------------------------------------------------------------

@@ -26,12 +26,16 @@ def new_snapshot_path(location: str) -> str:
 
 
 def publish(df: DataFrame, location: str, view: str) -> DataFrame:
-    """Writes `df` as a new snapshot under `location`, then points the catalog view `view` at it."""
+    """Writes `df` as a new snapshot under `location`, then points the catalog view `view` at it.
+
+    Returns the written snapshot itself, so a caller sees its own result even if another refresh repoints
+    the view right afterwards.
+    """
     spark = df.sparkSession
     snapshot = new_snapshot_path(location)
     df.write.mode("errorifexists").parquet(snapshot)
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(view)} AS SELECT * FROM parquet.`{snapshot}`")
-    return spark.table(view)
+    return spark.read.parquet(snapshot)
 
 
 def publish_ranking(ranking: DataFrame, location: str, view: str = "ranking") -> DataFrame:
