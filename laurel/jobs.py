@@ -356,7 +356,7 @@ def write_lookup_layout(spark: SparkSession, tables_dir: str, location: str | No
 
 
 def resume_grade_load(spark: SparkSession, tables_dir: str, location: str | None = None,
-                      chunks: int = 8, max_chunks: int | None = None) -> DataFrame:
+                      chunks: int = 4, max_chunks: int | None = None) -> DataFrame:
     """Loads all uploads in restartable chunks; rerunning with the same location finishes an interrupted load.
 
     Returns every row committed so far.
