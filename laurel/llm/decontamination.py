@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurel.llm.storage import stored
+from laurel.llm.storage import folded, stored, unfolded
 from laurel.llm.words import byte_set, covered, slices, split_words
 
 WINDOW = 10
@@ -109,5 +109,4 @@ def _scanner(windows: dict[str, set[str]], names: list[str]):
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """The documents without any benchmark window, with their own columns."""
-    marked = documents.select("*", F.struct("*").alias("_row"))
-    return find_passages(marked, benchmark, size).filter("n_hit = 0").select("_row.*")
+    return unfolded(find_passages(folded(documents), benchmark, size).filter("n_hit = 0"), documents.columns)

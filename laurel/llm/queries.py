@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laurel.llm import byte_bpe, decontamination, personal_data, quality, token_counts, token_table, toxicity
+from laurel.llm import byte_bpe, byte_dedup, decontamination, near_copies, passage_dedup, personal_data, quality, token_counts, token_table, toxicity
 from laurel.session import scratch_path
 from laurel.sources.tables import read_table
 
@@ -83,3 +83,20 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has."""
+    done = passage_dedup.remove_repeated_passages(_documents(spark, tables_dir))
+    return done.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without long strings that occur elsewhere too."""
+    done = byte_dedup.remove_repeated_strings(_documents(spark, tables_dir))
+    return done.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies.near_copy_groups(_documents(spark, tables_dir))

@@ -37,3 +37,13 @@ def partitions(spark: SparkSession) -> int:
 def row_key(text: str = "text") -> Column:
     """A hash that tells apart rows that share a doc_id but not their text."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+
+def folded(documents: DataFrame) -> DataFrame:
+    """`text` and, in `_row`, all other columns, so that an operator may add any names of its own."""
+    return documents.select("text", F.struct(F.lit(0).alias("_"), *[F.col(c) for c in documents.columns if c != "text"]).alias("_row"))
+
+
+def unfolded(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that `folded` put away, in their order."""
+    return df.select(*[F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in columns])

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laurel.llm.storage import folded, unfolded
 from laurel.llm.words import byte_set, hash_distinct, mix, slices, split_words
 
 SPACE = 1 << 20  # hashed features; also the bound on the model's size
@@ -133,6 +134,11 @@ def score(documents: DataFrame, model: Model, name: str = "toxicity") -> DataFra
     return others.mapInArrow(add, others.withColumn(name, F.lit(0.0)).schema)
 
 
+def drop_toxic(documents: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score less than `threshold`, with their own columns."""
+    return unfolded(score(folded(documents), model).filter(F.col("toxicity") < threshold), documents.columns)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """The quarter of documents whose labels are kept for measuring a model."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
