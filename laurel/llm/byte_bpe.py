@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
@@ -107,7 +108,7 @@ class BytePairEncoder:
         for piece in PIECES.findall(text):
             ids = known.get(piece)
             if ids is None:
-                ids = known[piece] = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
+                ids = known[piece] = array("i", self.encode_piece(piece.encode())).tobytes()
             found.append(ids)
         return b"".join(found)
 

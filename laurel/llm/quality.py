@@ -7,6 +7,7 @@ is normal differs by language, so each measure has a band per language, taken fr
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -74,13 +75,12 @@ class PieceVocabulary:
 
         pieces = sentencepiece.SentencePieceProcessor(model_file=path)
         self.is_byte = np.fromiter(map(pieces.is_byte, range(pieces.vocab_size())), bool)
-        self.memo = Memo(lambda words: (np.array(ids, "<i4").tobytes() for ids in pieces.encode(words, num_threads=1)))
+        self.memo = Memo(lambda words: (array("i", ids).tobytes() for ids in pieces.encode(words, num_threads=1)))
 
     def measures(self, words: Words, chars: np.ndarray) -> tuple[np.ndarray, ...]:
         """Tokens, characters per token, share of byte tokens and entropy of each text."""
         distinct = [w.decode("utf-8", "replace") for w in words.distinct.to_pylist()]
-        known = self.memo.add(distinct)
-        ids, first = join_codes([known[w] for w in distinct], words.codes, words.first)
+        ids, first = join_codes(self.memo.of(distinct), words.codes, words.first)
         counts = np.diff(first)
         least = np.maximum(counts, 1)
         rows = np.repeat(np.arange(len(counts)), counts)

@@ -8,6 +8,7 @@ these, each distinct word is encoded once and remembered; the others encode each
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -25,13 +26,17 @@ class Memo:
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], size: int = MEMO_SIZE):
         self.encode, self.size, self.known = encode, size, {}
 
-    def add(self, strings: Iterable[str]) -> dict[str, bytes]:
-        """The store, holding at least these strings."""
-        new = [s for s in dict.fromkeys(strings) if s not in self.known]
-        if len(self.known) + len(new) > self.size:
-            self.known, new = {}, list(dict.fromkeys(strings))
-        self.known.update(zip(new, self.encode(new), strict=True))
-        return self.known
+    def of(self, strings: list[str]) -> list[bytes]:
+        """The encoding of each of these distinct strings."""
+        found = list(map(self.known.get, strings))
+        new = [at for at, ids in enumerate(found) if ids is None]
+        if new:
+            if len(self.known) + len(new) > self.size:
+                self.known = {}
+            words = [strings[at] for at in new]
+            for at, word, ids in zip(new, words, self.encode(words), strict=True):
+                found[at] = self.known[word] = ids
+        return found
 
 
 def join_codes(encoded: list[bytes], codes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +71,7 @@ class Tokenizer:
         self._special = [t.content.encode() for t in library.get_added_tokens_decoder().values()]
         self._whole = lambda texts: [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
         self.by_word = self._drops_blanks()
-        self._memo = Memo(lambda words: (np.array(ids, "<i4").tobytes() for ids in self._whole(words)))
+        self._memo = Memo(lambda words: (array("i", ids).tobytes() for ids in self._whole(words)))
 
     def _drops_blanks(self) -> bool:
         """Whether white space only separates, letters only count in lower case, and marks stand alone."""
@@ -97,8 +102,7 @@ class Tokenizer:
         if self.by_word:
             words = self._words(texts)
             distinct = words.distinct.cast(pa.large_string()).to_pylist()
-            known = self._memo.add(distinct)
-            return join_codes([known[w] for w in distinct], words.codes, words.first)
+            return join_codes(self._memo.of(distinct), words.codes, words.first)
         found = self._whole([t or "" for t in texts.to_pylist()])
         begins = np.zeros(len(found) + 1, dtype=np.int64)
         np.cumsum([len(ids) for ids in found], out=begins[1:])
