@@ -1,7 +1,7 @@
 """Removes passages that already stand in an earlier document: exact substring deduplication on words.
 
 A window is `WINDOW` consecutive words of one document. Windows travel in runs that share a minimiser (see `windows`),
-each run as one packed string. In a bucket they are sorted, and equal neighbours are compared word by word, so that
+each run as one packed string. In a bucket they are sorted, and equal neighbours are compared byte by byte, so that
 each window is counted exactly and meets the earliest document that has it.
 """
 
@@ -15,27 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurel.llm.storage import partitions, stored
-from laurel.llm.windows import BUCKETS_PER_PARTITION, SLICE, common_grams, gather, window_runs
-from laurel.llm.words import Words, covered, encode_distinct, gram_hashes, hash_distinct, mix, ranges, slices, split_words, whole_grams
+from laurel.llm.windows import (
+    BUCKETS_PER_PARTITION, SLICE, common_grams, eights, equal_ranges, gather, pack, unpack, window_runs,
+)
+from laurel.llm.words import (
+    RangeHashes, covered, encode_distinct, flat_strings, mix, ranges, slices, space_words, spans, whole_grams, word_gram_hashes,
+)
 
 WINDOW = 13
 GRAM = 3
+_LOW = np.uint64(1 << 63)  # most minimisers are below this, so only such grams are looked at as common ones
 _LAST = (1 << 63) - 1  # stands for a null doc_id
 
 
-def _packed(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """All words with a space after each, and where each begins."""
-    lengths = words.ends - words.starts
-    begins = np.cumsum(lengths + 1) - lengths - 1
-    data = np.full(int(lengths.sum()) + len(lengths), ord(" "), np.uint8)
-    data[ranges(begins, lengths)] = words.data[ranges(words.starts, lengths)]
-    return data, begins
-
-
-def _hashed(words: Words, size: int) -> np.ndarray:
-    return gram_hashes(hash_distinct(words.distinct)[words.codes], size)
-
-
 def _lists(owners: np.ndarray, hashes: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """The distinct owners and the hashes of each, as packed bytes."""
     order = np.argsort(owners, kind="stable")
@@ -52,36 +44,30 @@ def _send_runs(common: np.ndarray, buckets: int, size: int):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=SLICE):
-            words = split_words(batch.column("text"))
+            words = space_words(batch.column("text"))
             docs = batch.column("id").to_numpy(zero_copy_only=False)
-            hashes = hash_distinct(words.distinct)[words.codes]
-            runs = window_runs(gram_hashes(hashes, GRAM), words.first, size, GRAM, common)
+            hashes = RangeHashes(words.data)
+            runs = window_runs(word_gram_hashes(words, hashes, GRAM), words.first, size, GRAM, common)
             if not len(runs.starts):
                 continue
-            data, begins = _packed(words)
-            last = runs.starts + runs.counts + size - 2
-            texts = gather(data, begins[runs.starts], begins[last] + (words.ends - words.starts)[last])
-            flat = np.frombuffer(texts.buffers()[2], np.uint8)
-            codes, distinct = encode_distinct(flat, np.diff(np.frombuffer(texts.buffers()[1], np.int64)))
+            texts = gather(words.data, words.starts[runs.starts], words.ends[runs.starts + runs.counts + size - 2])
+            codes, distinct = encode_distinct(*flat_strings(texts))
             owners = docs[np.searchsorted(words.first, runs.starts, side="right") - 1]
             earliest = np.full(len(distinct), _LAST)
             np.minimum.at(earliest, codes, owners)
             kept = np.zeros(len(distinct), np.int64)
             own = np.flatnonzero(owners == earliest[codes])
             kept[codes[own]] = own  # one of them, if the document repeats the run
-            buckets_of = (mix(runs.minimisers[kept]) % np.uint64(buckets)).astype(np.int32)
-            nothing = pa.nulls(len(kept), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(buckets_of), pa.array(owners[kept]), texts.take(pa.array(kept)).cast(pa.binary()), nothing],
-                names=["bucket", "id", "run", "repeats"],
-            )
+            rows = pack(mix(runs.minimisers[kept]) % np.uint64(buckets), [owners[kept]], texts.take(pa.array(kept)))
+            nothing = [pa.nulls(len(rows), kind) for kind in (pa.int64(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([*rows.columns, *nothing], names=["bucket", "packed", "id", "repeats"])
             again = np.flatnonzero(owners > earliest[codes])
             if len(again):
-                windows = gram_hashes(hashes, size)
+                windows = word_gram_hashes(words, hashes, size)
                 known, packed = _lists(np.repeat(owners[again], runs.counts[again]), windows[ranges(runs.starts[again], runs.counts[again])])
                 spread = (mix(known.to_numpy().astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(spread), known, pa.nulls(len(known), pa.binary()), packed], names=["bucket", "id", "run", "repeats"]
+                    [pa.array(spread), pa.nulls(len(known), pa.binary()), known, packed], names=["bucket", "packed", "id", "repeats"]
                 )
 
     return send
@@ -92,25 +78,22 @@ def _find_repeats(size: int):
 
     def find(table: pa.Table) -> pa.Table:
         known = table.filter(table.column("repeats").is_valid()).select(["id", "repeats"])
-        runs = table.filter(table.column("run").is_valid()).sort_by("id")
-        docs = runs.column("id").to_numpy()
-        words = split_words(runs.column("run").combine_chunks())
-        at = whole_grams(words.first, size)
-        hashes = _hashed(words, size)[at] if len(at) else np.zeros(0, np.uint64)
-        owners = np.repeat(docs, np.maximum(words.counts() - size + 1, 0))
-        found = []
-        left = np.argsort(hashes, kind="stable")  # runs are in the order of their documents, and so are equal windows
+        (docs,), data, bounds = unpack(table.column("packed").drop_null().to_pylist(), ["i8"])
+        starts, ends = spans(data != ord(" "), bounds)
+        first = np.searchsorted(starts, bounds)
+        at = whole_grams(first, size)
+        begins, lengths = starts[at], ends[at + size - 1] - starts[at]
+        hashes = RangeHashes(data).of(begins, begins + lengths)
+        owners = np.repeat(docs, np.maximum(np.diff(first) - size + 1, 0))
+        numbers, found, left = eights(data), [], _shared_first(hashes)
         while len(left):
-            ordered = hashes[left]
-            new = np.append(True, ordered[1:] != ordered[:-1])
+            new = np.append(True, np.diff(hashes[left]) != 0)
             leaders = left[new][np.cumsum(new) - 1]
-            others = np.flatnonzero(~new)
-            same = np.ones(len(others), dtype=bool)
-            for step in range(size):
-                same &= words.codes[at[left[others]] + step] == words.codes[at[leaders[others]] + step]
-            equal = others[same]
-            found.append(left[equal[owners[left[equal]] > owners[leaders[equal]]]])
-            left = left[others[~same]]  # other windows with the same hash are compared among themselves
+            same = lengths[left] == lengths[leaders]
+            same[same] = equal_ranges(numbers, begins[left[same]], begins[leaders[same]], lengths[left[same]])
+            earliest = np.minimum.reduceat(np.where(same, owners[left], _LAST), np.flatnonzero(new))[np.cumsum(new) - 1]
+            found.append(left[same & (owners[left] > earliest)])
+            left = left[~same]  # other windows with the same hash are compared among themselves
         repeats = np.concatenate(found) if found else np.zeros(0, np.int64)
         ids, packed = _lists(owners[repeats], hashes[repeats])
         return pa.concat_tables([known, pa.table({"id": ids.cast(pa.int64()), "repeats": packed})])
@@ -118,6 +101,13 @@ def _find_repeats(size: int):
     return find
 
 
+def _shared_first(hashes: np.ndarray) -> np.ndarray:
+    """The places of values that occur more than once, in the order of the values."""
+    order = np.argsort(hashes)
+    equal = np.diff(hashes[order]) == 0
+    return order[np.append(equal, False) | np.append(False, equal)] if len(order) else order
+
+
 def remove_repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFrame:
     """doc_id, n_words, n_removed and `kept` of every row: the text without each word inside a window that also begins
     in a document with a smaller doc_id, its words joined by one space.
@@ -127,32 +117,38 @@ def remove_repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFr
     """
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
     texts = documents.select(ids.alias("id"), "text")
-    common = common_grams(texts, lambda column: _hashed(split_words(column), GRAM))
+
+    def low_grams(column: pa.Array) -> np.ndarray:
+        words = space_words(column)
+        grams = word_gram_hashes(words, RangeHashes(words.data), GRAM)
+        return grams[grams < _LOW]
+
+    common = common_grams(texts, low_grams)
     buckets = partitions(documents.sparkSession) * BUCKETS_PER_PARTITION
-    runs = texts.mapInArrow(_send_runs(common, buckets, size), "bucket int, id long, run binary, repeats binary")
+    runs = texts.mapInArrow(_send_runs(common, buckets, size), "bucket int, packed binary, id long, repeats binary")
     repeats = stored(runs.groupBy("bucket").applyInArrow(_find_repeats(size), "id long, repeats binary"), "repeated-windows")
     per_document = repeats.groupBy("id").agg(F.collect_list("repeats").alias("repeats"))
     joined = texts.join(per_document, "id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=SLICE):
-            words = split_words(batch.column("text"))
-            distinct, codes = words.distinct.to_pylist(), words.codes
-            removed = np.zeros(len(codes), dtype=bool)
-            windows = _hashed(words, size)
+            words = space_words(batch.column("text"))
+            removed, hashes = np.zeros(len(words.starts), dtype=bool), None
             for row, packed in enumerate(batch.column("repeats").to_pylist()):
                 a, b = words.first[row], words.first[row + 1]
                 if packed and b - a >= size:
-                    found = np.flatnonzero(np.isin(windows[a : b - size + 1], np.frombuffer(b"".join(packed), np.uint64)))
+                    hashes = hashes or RangeHashes(words.data)
+                    windows = hashes.of(words.starts[a : b - size + 1], words.ends[a + size - 1 : b])
+                    found = np.flatnonzero(np.isin(windows, np.frombuffer(b"".join(packed), np.uint64)))
                     removed[a:b] = covered(found, found + size, b - a)
-            kept = np.flatnonzero(~removed)
-            bounds, of, left = np.searchsorted(kept, words.first), distinct.__getitem__, codes[kept].tolist()
-            texts = [b" ".join(map(of, left[a:b])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            widths = np.diff(np.append(words.starts, len(words.data)))  # with the space after a word
+            data = words.data[np.repeat(~removed, widths)].tobytes()
+            ends = np.append(0, np.cumsum(widths * ~removed))[words.first].tolist()
+            counts = np.diff(words.first)
+            lost = np.diff(np.append(0, np.cumsum(removed))[words.first])
+            texts = [data[a:b].rstrip(b" ") for a, b in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id"), pa.array(words.counts().astype(np.int64)),
-                    pa.array((words.counts() - np.diff(bounds)).astype(np.int64)), pa.array(texts, pa.binary()).cast(pa.string()),
-                ],
+                [batch.column("id"), *(pa.array(x.astype(np.int64)) for x in (counts, lost)), pa.array(texts, pa.binary()).cast(pa.string())],
                 names=["doc_id", "n_words", "n_removed", "kept"],
             )
 

@@ -14,10 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laurel.llm.words import ranges, slices, whole_grams
+from laurel.llm.words import ranges, slices, text_bytes, whole_grams
 
 SLICE = 4 << 20  # bytes of text whose windows are worked on at once
 BUCKETS_PER_PARTITION = 8
@@ -89,3 +90,48 @@ def gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     np.cumsum(ends - starts, out=bounds[1:])
     flat = data[ranges(starts, ends - starts)]
     return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(flat)])
+
+
+def pack(buckets: np.ndarray, columns: list[np.ndarray], strings: pa.Array) -> pa.RecordBatch:
+    """One row per bucket with all its entries, compressed: numbers and a byte string each."""
+    order = np.argsort(buckets, kind="stable")
+    buckets, columns = buckets[order], [c[order] for c in columns]
+    data, bounds = text_bytes(strings.take(pa.array(order)))
+    lengths, squeeze = np.diff(bounds).astype(np.int32), zstandard.ZstdCompressor(level=1).compress
+    new = np.flatnonzero(np.diff(buckets, prepend=-1))
+    packed = [
+        squeeze(b"".join([np.int64(b - a).tobytes(), *(c[a:b].tobytes() for c in (*columns, lengths)), data[bounds[a] : bounds[b]].tobytes()]))
+        for a, b in zip(new.tolist(), [*new[1:].tolist(), len(order)])
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(buckets[new].astype(np.int32)), pa.array(packed, pa.binary())], names=["bucket", "packed"])
+
+
+def unpack(packed: list[bytes], kinds: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The entries of packed rows: the numbers, the joined strings and where each begins in them."""
+    parts: list[list[np.ndarray]] = [[np.zeros(0, kind)] for kind in (*kinds, "i4", "u1")]
+    expand = zstandard.ZstdDecompressor().decompress
+    for row in packed:
+        raw = expand(row)
+        count, at = int(np.frombuffer(raw, np.int64, 1)[0]), 8
+        for part, kind in zip(parts, (*kinds, "i4")):
+            part.append(np.frombuffer(raw, kind, count, at))
+            at += part[-1].nbytes
+        parts[-1].append(np.frombuffer(raw, np.uint8, offset=at))
+    *columns, lengths, data = map(np.concatenate, parts)
+    return columns, data, np.append(0, np.cumsum(lengths, dtype=np.int64))
+
+
+def eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as one number."""
+    count = max(0, len(data) - 7)
+    return np.ndarray((count,), "<u8", np.ascontiguousarray(data), strides=(1,)).copy() if count else np.zeros(0, np.uint64)
+
+
+def equal_ranges(numbers: np.ndarray, left: np.ndarray, right: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether the bytes from `left` and from `right` on are equal, for `lengths` bytes (8 at least) each. `numbers`
+    are the `eights` of the buffer."""
+    same = numbers[left + lengths - 8] == numbers[right + lengths - 8]
+    for offset in range(0, int(lengths.max(initial=0)) - 8, 8):
+        open_ones = np.flatnonzero(same & (lengths - 8 > offset))
+        same[open_ones] = numbers[left[open_ones] + offset] == numbers[right[open_ones] + offset]
+    return same

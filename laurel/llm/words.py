@@ -110,6 +110,69 @@ def words_of(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, breaks: n
     return Words(codes, distinct, np.searchsorted(starts, bounds), starts, ends, data, bounds)
 
 
+def flat_strings(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The joined bytes and the lengths of a column."""
+    data, bounds = text_bytes(strings)
+    return data, np.diff(bounds)
+
+
+class Spaced(NamedTuple):
+    """The words of some texts in one buffer, each two of a text with one space between them."""
+
+    data: np.ndarray
+    starts: np.ndarray  # of each word in `data`
+    ends: np.ndarray
+    first: np.ndarray  # of each text its first word, and the number of words at the end
+
+
+def space_words(texts: pa.Array, lower: bool = False) -> Spaced:
+    """Words between blanks, without telling which of them are equal; `lower` folds A-Z."""
+    data, bounds = text_bytes(texts)
+    data = LOWER[data] if lower else data.copy()
+    kept = ~BLANKS[data]
+    starts, ends = spans(kept, bounds)
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[bounds] = True
+    inner = ~edge[ends]  # words with a blank after them
+    kept[ends[inner]] = True
+    data[ends[inner]] = ord(" ")
+    lengths = ends - starts
+    begins = np.cumsum(lengths + inner) - lengths - inner
+    return Spaced(data[kept], begins, begins + lengths, np.searchsorted(starts, bounds))
+
+
+class RangeHashes:
+    """64-bit hashes of any byte ranges of a buffer; equal bytes have equal hashes in any buffer."""
+
+    _base = 0x9E3779B97F4A7C15
+    _values = np.zeros(0, np.uint64)
+    _powers = np.zeros(0, np.uint64)
+    _inverses = np.zeros(0, np.uint64)
+
+    def __init__(self, data: np.ndarray):
+        if len(self._powers) <= len(data):
+            size = len(data) + len(data) // 8 + 1
+            for name, base in (("_powers", self._base), ("_inverses", pow(self._base, -1, 1 << 64))):
+                factors = np.full(size, base, np.uint64)
+                factors[0] = 1
+                setattr(RangeHashes, name, np.cumprod(factors, dtype=np.uint64))
+            RangeHashes._values = mix(np.arange(1, 257, dtype=np.uint64))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        terms = self._values[data]
+        terms *= self._powers[: len(data)]
+        np.cumsum(terms, out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self._inverses[starts])
+
+
+def word_gram_hashes(words: Spaced, hashes: RangeHashes, size: int) -> np.ndarray:
+    """A hash of each `size` consecutive words; the last `size` - 1 places have none. Those that cross from one text
+    into the next mean nothing."""
+    count = max(0, len(words.starts) - size + 1)
+    return hashes.of(words.starts[:count], words.ends[size - 1 :][:count])
+
+
 def hash_distinct(distinct: pa.Array) -> np.ndarray:
     """A 64-bit hash of each value."""
     return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in distinct.to_pylist()), np.uint64, len(distinct))
