@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurel.llm.storage import partitions, row_key, stored
-from laurel.llm.windows import BUCKETS_PER_PARTITION, SLICE, common_grams, gather, window_runs
-from laurel.llm.words import covered, encode_distinct, mix, ranges, slices, text_bytes, whole_grams
+from laurel.llm.windows import (
+    BUCKETS_PER_PARTITION, SLICE, common_grams, eights, equal_ranges, gather, pack, unpack, window_runs,
+)
+from laurel.llm.words import covered, encode_distinct, mix, ranges, slices, spans, text_bytes, whole_grams
 
 LENGTH = 200
 GRAM = 24
@@ -27,12 +29,6 @@ _LOW = np.uint64(1 << 61)  # minimisers are nearly always below this, so only su
 _SPANS = "doc_id long, key long, start int, end int"
 
 
-def _eights(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each place on, as one number."""
-    count = max(0, len(data) - 7)
-    return np.lib.stride_tricks.as_strided(np.ascontiguousarray(data).view(np.uint8), (count, 8), (1, 1)).copy().view("<u8").ravel()
-
-
 def _join(identifiers: np.ndarray, offset: int) -> np.ndarray:
     """Identifiers of longer strings from those here and `offset` bytes further on."""
     joined = identifiers[:-offset] * _FACTOR
@@ -44,10 +40,10 @@ def _join(identifiers: np.ndarray, offset: int) -> np.ndarray:
 
 def byte_grams(data: np.ndarray) -> np.ndarray:
     """A hash of the `GRAM` bytes from each place on."""
-    eights = _eights(data)
-    if len(eights) <= GRAM - 8:
+    numbers = eights(data)
+    if len(numbers) <= GRAM - 8:
         return np.zeros(0, np.uint64)
-    sixteens = _join(eights, 8)
+    sixteens = _join(numbers, 8)
     return mix(_join(sixteens, GRAM - 16))
 
 
@@ -76,47 +72,48 @@ def _send_runs(common: np.ndarray, buckets: int, length: int):
             rows = np.searchsorted(bounds, runs.starts, side="right") - 1
             again = np.flatnonzero(np.bincount(codes, minlength=len(distinct))[codes] > 1)
             docs, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "key"))
-            for chosen, run in ((sent, texts.take(pa.array(sent)).cast(pa.binary())), (again, pa.nulls(len(again), pa.binary()))):
-                row = rows[chosen]
-                place = runs.minimisers[chosen] if chosen is sent else keys[row].astype(np.uint64)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array((mix(place) % np.uint64(buckets)).astype(np.int32)), pa.array(docs[row]), pa.array(keys[row]),
-                        pa.array((runs.starts[chosen] - bounds[row]).astype(np.int32)),
-                        pa.array((ends[chosen] - bounds[row]).astype(np.int32)),
-                        pa.array(runs.minimisers[chosen].astype(np.int64)), run,
-                    ],
-                    names=["bucket", "doc_id", "key", "start", "end", "minimiser", "run"],
-                )
+            row = rows[sent]
+            columns = [docs[row], keys[row], (runs.starts[sent] - bounds[row]).astype(np.int32), runs.minimisers[sent]]
+            packed = pack(mix(runs.minimisers[sent]) % np.uint64(buckets), columns, texts.take(pa.array(sent)))
+            nothing = [pa.nulls(len(packed), kind) for kind in (pa.int64(), pa.int64(), pa.int32(), pa.int32())]
+            names = ["bucket", "packed", "doc_id", "key", "start", "end"]
+            yield pa.RecordBatch.from_arrays([*packed.columns, *nothing], names=names)
+            if len(again):
+                # Equal runs side by side make one span.
+                mask = covered(runs.starts[again], ends[again], len(data))
+                first, last = spans(mask, bounds)
+                row = np.searchsorted(bounds, first, side="right") - 1
+                places = [(x - bounds[row]).astype(np.int32) for x in (first, last)]
+                spread = (mix(keys[row].astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+                known = [pa.array(x) for x in (docs[row], keys[row], *places)]
+                yield pa.RecordBatch.from_arrays([pa.array(spread), pa.nulls(len(row), pa.binary()), *known], names=names)
 
     return send
 
 
-def repeated_strings(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where strings of `length` bytes begin that occur twice or more in `texts`: text numbers and places in them."""
-    data, bounds = text_bytes(texts)
+def repeated_strings(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where strings of `length` bytes begin that occur twice or more in some texts: text numbers and places in them."""
     at = whole_grams(bounds, length)
     if len(at) < 2:
         return at[:0], at[:0]
-    identifiers, span = _eights(data), 8
+    identifiers, span = eights(data), 8
     while span < length:
         step = min(span, length - span)
         identifiers, span = _join(identifiers, step), span + step
         if span >= 64 and span < length:  # most strings are alone by now
             at = at[_shared(identifiers[at])]
-    identifiers = identifiers[at]
-    order = np.argsort(identifiers, kind="stable")
-    eights, found = _eights(data), []
-    while len(order):
-        new = np.append(True, np.diff(identifiers[order]) != 0)
-        leaders = order[new][np.cumsum(new) - 1]
-        others = np.flatnonzero(~new)
-        same = np.ones(len(others), dtype=bool)
-        for offset in [*range(0, length - 8, 8), length - 8]:
-            same &= eights[at[order[others]] + offset] == eights[at[leaders[others]] + offset]
-        found += [order[others[same]], leaders[others[same]]]
-        order = order[others[~same]]  # other strings with the same identifier are compared among themselves
-    places = np.unique(at[np.concatenate(found)]) if found else at[:0]
+    at = at[_shared(identifiers[at])]
+    order = np.argsort(identifiers[at])
+    at, identifiers = at[order], identifiers[at[order]]
+    numbers, found = eights(data), []
+    while len(at):
+        new = np.append(True, np.diff(identifiers) != 0)
+        leaders = at[new][np.cumsum(new) - 1]
+        same = equal_ranges(numbers, at, leaders, np.full(len(at), length))
+        twice = np.add.reduceat(same.astype(np.int64), np.flatnonzero(new))[np.cumsum(new) - 1] > 1
+        found.append(at[same & twice])
+        at, identifiers = at[~same], identifiers[~same]  # others with the same identifier are compared among themselves
+    places = np.sort(np.concatenate(found)) if found else at
     rows = np.searchsorted(bounds, places, side="right") - 1
     return rows, places - bounds[rows]
 
@@ -134,17 +131,18 @@ def _find_repeats(length: int):
     """In a bucket, the spans of repeated strings."""
 
     def find(table: pa.Table) -> pa.Table:
-        known = table.filter(table.column("run").is_null())
-        runs = table.filter(table.column("run").is_valid()).combine_chunks()
-        shared = np.flatnonzero(_shared(runs.column("minimiser").to_numpy()))
-        runs = runs.take(pa.array(shared)).combine_chunks()
-        texts = runs.column("run").combine_chunks() if len(runs) else pa.array([], pa.binary())
-        rows, places = repeated_strings(texts, length)
+        known = table.filter(table.column("packed").is_null()).select(["doc_id", "key", "start", "end"])
+        (docs, keys, starts, minimisers), data, bounds = unpack(
+            table.column("packed").drop_null().to_pylist(), ["i8", "i8", "i4", "u8"]
+        )
+        shared = np.flatnonzero(_shared(minimisers))  # a minimiser that stands alone has nothing to repeat
+        lengths = np.diff(bounds)[shared]
+        data = data[ranges(bounds[shared], lengths)]
+        rows, places = repeated_strings(data, np.append(0, np.cumsum(lengths)), length)
         run, first, last = _spans_of(places, rows, length)
-        begins = runs.column("start").to_numpy()[run]
-        found = [runs.column("doc_id").take(pa.array(run)), runs.column("key").take(pa.array(run))]
-        found += [pa.array((begins + x).astype(np.int32)) for x in (first, last)]
-        return pa.concat_tables([known.select(["doc_id", "key", "start", "end"]), pa.table(found, ["doc_id", "key", "start", "end"])])
+        run = shared[run]
+        found = [docs[run], keys[run], *((starts[run] + x).astype(np.int32) for x in (first, last))]
+        return pa.concat_tables([known, pa.table(list(map(pa.array, found)), ["doc_id", "key", "start", "end"])])
 
     return find
 
@@ -168,7 +166,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataF
     buckets = partitions(documents.sparkSession) * BUCKETS_PER_PARTITION
     # A null doc_id travels as 0: the key tells its row apart from others.
     runs = texts.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "key", "text").mapInArrow(
-        _send_runs(common, buckets, length), f"bucket int, {_SPANS}, minimiser long, run binary"
+        _send_runs(common, buckets, length), f"bucket int, packed binary, {_SPANS}"
     )
     spans = stored(runs.groupBy("bucket").applyInArrow(_find_repeats(length), _SPANS), "repeated-strings")
     per_row = spans.groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).agg(
@@ -180,9 +178,9 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataF
         for batch in slices(batches):
             data, bounds = text_bytes(batch.column("text"))
             removed, pieces, kept = [], [], []
-            for row, spans in enumerate(batch.column("spans").to_pylist()):
+            for row, found in enumerate(batch.column("spans").to_pylist()):
                 own = data[bounds[row] : bounds[row + 1]]
-                mask = _union(spans or [], len(own))
+                mask = _union(found or [], len(own))
                 removed.append(int(mask.sum()))
                 pieces.append(int(np.count_nonzero(np.diff(mask.astype(np.int8), prepend=0) == 1)))
                 kept.append(own[~mask].tobytes())

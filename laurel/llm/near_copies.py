@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from laurel.llm.storage import partitions, row_key, stored
 from laurel.llm.windows import BUCKETS_PER_PARTITION, SLICE, common_grams
-from laurel.llm.words import gram_hashes, hash_distinct, mix, ranges, slices, split_words
+from laurel.llm.words import RangeHashes, mix, ranges, slices, space_words
 
 SHINGLE = 5
 SIMILARITY = (75, 100)
@@ -80,16 +80,14 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A text with fewer words has its whole word sequence as its only shingle, one without words has none.
     """
-    words = split_words(texts, lower=True)
-    hashes, counts = hash_distinct(words.distinct)[words.codes], words.counts()
-    owners = np.repeat(np.arange(len(counts)), np.maximum(counts - SHINGLE + 1, 0))
-    grams = gram_hashes(hashes, SHINGLE)[ranges(words.first[:-1], np.maximum(counts - SHINGLE + 1, 0))]
-    short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
-    whole = [xxhash.xxh3_64_intdigest(hashes[words.first[r] : words.first[r + 1]].tobytes()) for r in short]
-    owners, grams = np.append(owners, short), np.append(grams, np.array(whole, np.uint64))
-    order = np.argsort(grams, kind="stable")
-    order = order[np.argsort(owners[order], kind="stable")]
-    owners, grams = owners[order], grams[order]
+    words = space_words(texts, lower=True)
+    hashes, counts = RangeHashes(words.data), np.diff(words.first)
+    sizes = np.where(counts < SHINGLE, np.minimum(counts, 1), counts - SHINGLE + 1)
+    owners = np.repeat(np.arange(len(counts)), sizes)
+    begins = ranges(words.first[:-1], sizes)
+    grams = hashes.of(words.starts[begins], words.ends[begins + np.minimum(counts, SHINGLE)[owners] - 1])
+    order = np.lexsort((grams, owners))
+    grams = grams[order]
     new = np.append(True, (grams[1:] != grams[:-1]) | (owners[1:] != owners[:-1]))[: len(grams)]
     return grams[new], np.searchsorted(owners[new], np.arange(len(counts) + 1))
 
