@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from laurel.llm.storage import partitions, row_key, stored
 from laurel.llm.windows import (
-    BUCKETS_PER_PARTITION, SLICE, common_grams, eights, equal_ranges, gather, pack, unpack, window_runs,
+    BUCKETS_PER_PARTITION, SLICE, common_grams, eights, equal_ranges, gather, in_parts, pack, unpack, window_runs,
 )
 from laurel.llm.words import covered, encode_distinct, mix, ranges, slices, spans, text_bytes, whole_grams
 
 LENGTH = 200
 GRAM = 24
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_PART = 1 << 18
 _LOW = np.uint64(1 << 61)  # minimisers are nearly always below this, so only such grams can be common ones
 _SPANS = "doc_id long, key long, start int, end int"
 
@@ -40,11 +41,7 @@ def _join(identifiers: np.ndarray, offset: int) -> np.ndarray:
 
 def byte_grams(data: np.ndarray) -> np.ndarray:
     """A hash of the `GRAM` bytes from each place on."""
-    numbers = eights(data)
-    if len(numbers) <= GRAM - 8:
-        return np.zeros(0, np.uint64)
-    sixteens = _join(numbers, 8)
-    return mix(_join(sixteens, GRAM - 16))
+    return in_parts(lambda part: mix(_join(_join(eights(part), 8), GRAM - 16)), data, GRAM)
 
 
 def _spans_of(at: np.ndarray, runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,13 +133,23 @@ def _find_repeats(length: int):
             table.column("packed").drop_null().to_pylist(), ["i8", "i8", "i4", "u8"]
         )
         shared = np.flatnonzero(_shared(minimisers))  # a minimiser that stands alone has nothing to repeat
-        lengths = np.diff(bounds)[shared]
-        data = data[ranges(bounds[shared], lengths)]
-        rows, places = repeated_strings(data, np.append(0, np.cumsum(lengths)), length)
-        run, first, last = _spans_of(places, rows, length)
-        run = shared[run]
-        found = [docs[run], keys[run], *((starts[run] + x).astype(np.int32) for x in (first, last))]
-        return pa.concat_tables([known, pa.table(list(map(pa.array, found)), ["doc_id", "key", "start", "end"])])
+        shared = shared[np.argsort(minimisers[shared], kind="stable")]
+        ends = np.cumsum(np.diff(bounds)[shared])
+        # Parts of about `_PART` bytes with all runs of their minimisers: their steps stay in the cache.
+        last_of = np.flatnonzero(np.append(np.diff(minimisers[shared]) != 0, True)) + 1 if len(shared) else []
+        cuts, tables = [0], [known]
+        for cut in last_of:
+            if ends[cut - 1] - (ends[cuts[-1] - 1] if cuts[-1] else 0) >= _PART or cut == len(shared):
+                cuts.append(int(cut))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            own = shared[a:b]
+            lengths = np.diff(bounds)[own]
+            rows, places = repeated_strings(data[ranges(bounds[own], lengths)], np.append(0, np.cumsum(lengths)), length)
+            run, first, last = _spans_of(places, rows, length)
+            run = own[run]
+            found = [docs[run], keys[run], *((starts[run] + x).astype(np.int32) for x in (first, last))]
+            tables.append(pa.table(list(map(pa.array, found)), ["doc_id", "key", "start", "end"]))
+        return pa.concat_tables(tables)
 
     return find
 

@@ -33,6 +33,7 @@ SHINGLE = 5
 SIMILARITY = (75, 100)
 LIST_COST = 16  # sets that scanning one list is taken to meet
 CHUNK = 4096  # members of a block that are compared at once
+_SIZE_BITS = np.uint64(8)
 _PAIR = np.dtype([("a", "<u8"), ("b", "<u8")])
 
 
@@ -97,6 +98,12 @@ def _classes(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(grams[a:b]) if b > a else 0 for a, b in zip(first[:-1], first[1:])], np.uint64)
 
 
+def _size_classes(sizes: np.ndarray) -> np.ndarray:
+    """Classes of sizes such that linked sets are in the same or in neighbouring ones."""
+    part, whole = SIMILARITY
+    return np.floor(np.log(np.maximum(sizes, 1)) / np.log(whole / part) + 1e-9).astype(np.uint64)
+
+
 def _packed_rows(buckets: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
     """The pairs as one row per bucket."""
     order = np.argsort(buckets, kind="stable")
@@ -118,7 +125,8 @@ def _unpack(table: pa.Table) -> np.ndarray:
 
 
 def _post(common: np.ndarray, buckets: int, boundary: int):
-    """List entries (key, class) of each set, once for equal sets of a slice; frequent shingles come last."""
+    """List entries (key, class) of each set, once for equal sets of a slice; frequent shingles come last. The last
+    byte of a key holds the class of the set's size."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=SLICE):
@@ -141,22 +149,35 @@ def _post(common: np.ndarray, buckets: int, boundary: int):
                 own = np.array(_subset_keys(grams[first[row] : first[row + 1]], boundary), np.uint64)
                 keys.append(own)
                 owners.append(np.full(len(own), classes[row]))
-            pairs = _pairs(np.concatenate(keys), np.concatenate(owners))
+            kinds = [np.repeat(_size_classes(np.diff(first)[listed]), taken)]
+            kinds += [np.repeat(_size_classes(np.diff(first)[[row]]), len(k)) for row, k in zip(chosen[sizes <= boundary], keys[1:])]
+            keys = np.concatenate(keys) >> _SIZE_BITS
+            pairs = _pairs((keys << _SIZE_BITS) | np.concatenate(kinds), np.concatenate(owners))
             if len(pairs):
-                yield _packed_rows((mix(pairs["a"]) % np.uint64(buckets)).astype(np.int64), pairs)
+                yield _packed_rows((mix(keys) % np.uint64(buckets)).astype(np.int64), pairs)
 
     return post
 
 
 def _gather_around_pivots(buckets: int):
-    """From list entries to (class, pivot): the pivot of a list is its first class."""
+    """From list entries to (class, block): the sets of a list that can link by their sizes meet in the block of the
+    first of them, the pivot."""
 
     def gather(table: pa.Table) -> pa.Table:
         entries = np.unique(_unpack(table))
-        new = np.append(True, entries["a"][1:] != entries["a"][:-1])
+        # In the group of a size class are the sets of that class and of the one below it.
+        below = entries.copy()
+        below["a"] += np.uint64(1)
+        entries = np.concatenate([entries, below])
+        own = np.arange(len(entries)) < len(below)
+        order = np.lexsort((entries["b"], entries["a"]))
+        entries, own = entries[order], own[order]
+        new = np.append(True, np.diff(entries["a"]) != 0)[: len(entries)]
         sizes = np.diff(np.append(np.flatnonzero(new), len(entries)))
         pivots = np.repeat(entries["b"][new], sizes)
-        found = np.unique(_pairs(entries["b"], pivots)[np.repeat(sizes, sizes) > 1])
+        needed = np.repeat(np.add.reduceat(own.astype(np.int64), np.flatnonzero(new)) > 0, sizes) if len(sizes) else new
+        blocks = mix(pivots + mix(entries["a"] & np.uint64(0xFF)))
+        found = np.unique(_pairs(entries["b"], blocks)[(np.repeat(sizes, sizes) > 1) & needed])
         rows = _packed_rows((mix(found["a"]) % np.uint64(buckets)).astype(np.int64), found)
         return pa.Table.from_batches([rows])
 

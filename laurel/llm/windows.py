@@ -22,6 +22,7 @@ from laurel.llm.words import ranges, slices, text_bytes, whole_grams
 
 SLICE = 4 << 20  # bytes of text whose windows are worked on at once
 BUCKETS_PER_PARTITION = 8
+_PART = 1 << 15
 COMMON = 50_000  # grams with more than this fraction of all places may be common; twice as many are kept at most
 
 
@@ -50,17 +51,34 @@ def window_runs(grams: np.ndarray, first: np.ndarray, size: int, gram: int, comm
         maybe = np.flatnonzero(hinted[order & np.uint64(0xFFFF)])
         order[maybe[np.isin(order[maybe], common)]] |= np.uint64(1 << 32)
     # The place in the low bits makes the leftmost of equal grams the least.
-    least = (order << np.uint64(31)) | np.arange(len(order), dtype=np.uint64)
-    width, span = size - gram + 1, 1
-    while span < width:
-        step = min(span, width - span)
-        least = np.minimum(least[:-step], least[step:])
-        span += step
-    places = (least[at] & np.uint64((1 << 31) - 1)).astype(np.int64)
+    order <<= np.uint64(31)
+    order |= np.arange(len(order), dtype=np.uint64)
+    places = (_least(order, size - gram + 1)[at] & np.uint64((1 << 31) - 1)).astype(np.int64)
     new = np.flatnonzero(np.diff(places, prepend=-1))
     return Runs(at[new], np.diff(np.append(new, len(at))), _order(grams)[places[new]])
 
 
+def in_parts(function: Callable[[np.ndarray], np.ndarray], values: np.ndarray, width: int) -> np.ndarray:
+    """`function` of each `width` consecutive values, a part at a time, so that its steps stay in the cache."""
+    count = max(0, len(values) - width + 1)
+    parts = [function(values[at : min(at + _PART, count) + width - 1]) for at in range(0, count, _PART)]
+    return np.concatenate(parts) if parts else np.zeros(0, np.uint64)
+
+
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each `width` consecutive values."""
+
+    def least(part: np.ndarray) -> np.ndarray:
+        span = 1
+        while span < width:
+            step = min(span, width - span)
+            part = np.minimum(part[:-step], part[step:])
+            span += step
+        return part
+
+    return in_parts(least, values, width)
+
+
 def common_grams(texts: DataFrame, grams_of: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
     """The grams that hold more than one in `COMMON` of all places, sorted.
 
