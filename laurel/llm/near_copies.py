@@ -35,6 +35,7 @@ LIST_COST = 16  # sets that scanning one list is taken to meet
 CHUNK = 4096  # members of a block that are compared at once
 _SIZE_BITS = np.uint64(8)
 _PAIR = np.dtype([("a", "<u8"), ("b", "<u8")])
+_MEMBER = np.dtype([("set", "<u8"), ("block", "<u8"), ("times", "<u4"), ("kind", "<u4")])
 
 
 def _least_overlap(total: int) -> int:
@@ -50,8 +51,9 @@ def _partners(size: int) -> range:
 
 
 def _prefix(size: int) -> int:
-    """How many of a set's first shingles a linked set shares at least one of."""
-    return size - _partners(size)[0] + 1
+    """How many of a set's first shingles enter lists: so many that a linked set shares at least a quarter of the
+    smaller one's size of them (one at least)."""
+    return size - _partners(size)[0] + max(1, size // 4)
 
 
 @cache
@@ -109,7 +111,7 @@ def _packed_rows(buckets: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(buckets, kind="stable")
     buckets, pairs = buckets[order], np.ascontiguousarray(pairs[order])
     new = np.flatnonzero(np.diff(buckets, prepend=-1))
-    bounds = (np.append(new, len(buckets)) * _PAIR.itemsize).astype(np.int32)
+    bounds = (np.append(new, len(buckets)) * pairs.itemsize).astype(np.int32)
     packed = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(bounds), pa.py_buffer(pairs.view(np.uint8))])
     return pa.RecordBatch.from_arrays([pa.array(buckets[new].astype(np.int32)), packed], names=["bucket", "pairs"])
 
@@ -177,16 +179,34 @@ def _gather_around_pivots(buckets: int):
         pivots = np.repeat(entries["b"][new], sizes)
         needed = np.repeat(np.add.reduceat(own.astype(np.int64), np.flatnonzero(new)) > 0, sizes) if len(sizes) else new
         blocks = mix(pivots + mix(entries["a"] & np.uint64(0xFF)))
-        found = np.unique(_pairs(entries["b"], blocks)[(np.repeat(sizes, sizes) > 1) & needed])
-        rows = _packed_rows((mix(found["a"]) % np.uint64(buckets)).astype(np.int64), found)
+        kinds = (entries["a"] & np.uint64(0xFF)) - (~own).astype(np.uint64)
+        kept = (np.repeat(sizes, sizes) > 1) & needed
+        members, at, times = np.unique(_pairs(entries["b"], blocks)[kept], return_index=True, return_counts=True)
+        found = np.empty(len(members), _MEMBER)
+        found["set"], found["block"], found["times"], found["kind"] = members["a"], members["b"], times, kinds[kept][at]
+        rows = _packed_rows((mix(found["set"]) % np.uint64(buckets)).astype(np.int64), found)
         return pa.Table.from_batches([rows])
 
     return gather
 
 
-def _distinct_pairs(table: pa.Table) -> pa.Table:
-    found = np.unique(_unpack(table))
-    return pa.table({"class": found["a"].astype(np.int64), "pivot": found["b"].astype(np.int64)})
+def _choose_blocks(table: pa.Table) -> pa.Table:
+    """The blocks that each set has to enter. Linked sets meet in many list entries, so each may leave out the blocks
+    with the fewest of its entries as long as these are less than half of what every link has."""
+    found = np.frombuffer(b"".join(table.column("pairs").to_pylist()), _MEMBER)
+    found = found[np.lexsort((found["block"], found["set"]))]
+    new = np.flatnonzero(np.append(True, (np.diff(found["set"]) != 0) | (np.diff(found["block"]) != 0))) if len(found) else []
+    times = np.add.reduceat(found["times"].astype(np.int64), new) if len(found) else np.zeros(0, np.int64)
+    found = found[new] if len(found) else found
+    order = np.lexsort((times, found["set"]))
+    found, times = found[order], times[order]
+    first = np.append(True, np.diff(found["set"]) != 0)[: len(found)]
+    total = np.cumsum(times)
+    total -= (total - times)[first][np.cumsum(first) - 1]
+    part, whole = SIMILARITY
+    least_size = np.floor((whole / part) ** found["kind"].astype(float) * (1 - 1e-9)) * part // whole
+    found = found[2 * total >= least_size // 4]
+    return pa.table({"class": found["set"].astype(np.int64), "pivot": found["block"].astype(np.int64)})
 
 
 def _parts(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -283,7 +303,7 @@ def _rooted(documents: DataFrame) -> DataFrame:
     common = common_grams(texts, places)
     entries = texts.select("text").mapInArrow(_post(common, buckets, boundary), "bucket int, pairs binary")
     around = entries.groupBy("bucket").applyInArrow(_gather_around_pivots(buckets), "bucket int, pairs binary")
-    members = stored(around.groupBy("bucket").applyInArrow(_distinct_pairs, "class long, pivot long"), "blocks")
+    members = stored(around.groupBy("bucket").applyInArrow(_choose_blocks, "class long, pivot long"), "blocks")
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=SLICE):
@@ -294,7 +314,8 @@ def _rooted(documents: DataFrame) -> DataFrame:
     classes = stored(texts.mapInArrow(identify, "doc_id long, key long, class long, n_shingles long"), "shingle-sets")
 
     # Each class is represented by one row's text; it goes to all chunk pairs of its blocks.
-    chunks = members.groupBy("pivot").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
+    size = F.count("*")
+    chunks = members.groupBy("pivot").agg(F.ceil(size / CHUNK).alias("chunks"), size.alias("size")).filter("size > 1")
     own = F.pmod(F.xxhash64("class"), F.col("chunks"))
     pair = lambda other: F.least(own, other) * F.col("chunks") + F.greatest(own, other)
     placed = members.join(chunks, "pivot").select(
