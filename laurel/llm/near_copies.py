@@ -302,7 +302,8 @@ def _rooted(documents: DataFrame) -> DataFrame:
 
     common = common_grams(texts, places)
     entries = texts.select("text").mapInArrow(_post(common, buckets, boundary), "bucket int, pairs binary")
-    around = entries.groupBy("bucket").applyInArrow(_gather_around_pivots(buckets), "bucket int, pairs binary")
+    # Few of the entries lead to a block, so they go to a quarter of the partitions, in rows of some size.
+    around = entries.groupBy("bucket").applyInArrow(_gather_around_pivots(max(1, buckets // BUCKETS_PER_PARTITION // 4)), "bucket int, pairs binary")
     members = stored(around.groupBy("bucket").applyInArrow(_choose_blocks, "class long, pivot long"), "blocks")
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
