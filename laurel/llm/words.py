@@ -100,7 +100,9 @@ def split_words(texts: pa.Array, separators: np.ndarray = BLANKS, lower: bool =
     """Maximal runs of bytes outside `separators`; `lower` folds A-Z first. UTF-8 letters stay whole, as all
     separators are ASCII."""
     data, bounds = text_bytes(texts)
-    return words_of(LOWER[data] if lower else data, bounds, ~separators[data])
+    if lower:
+        data = LOWER[data]
+    return words_of(data, bounds, ~separators[data])
 
 
 def words_of(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, breaks: np.ndarray | None = None) -> Words:
