@@ -94,9 +94,9 @@ def fail_if(condition: Column, message: Column) -> Column:
 
 
 # A cell holds a plain decimal: optional sign, digits, at most one point.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # A plain decimal with no fractional value: 40, 40.0, -3.
-WHOLE_DECIMAL = r"^[+-]?([0-9]+\.?0*|\.0+)$"
+WHOLE_DECIMAL = r"^[+-]?([0-9]+\.?0*|\.0+)\z"
 # Largest magnitude an integer column holds.
 INT_LIMIT = 2**31 - 1
 

@@ -374,7 +374,7 @@ def upload_volume_by_day(spark: SparkSession, tables_dir: str, location: str | N
     location = location or scratch_path(spark, "upload-volume")
     view = f"upload_volume_{uuid.uuid4().hex[:12]}"
     query = uploads.stream_upload_volume(
-        spark, table_path(tables_dir, "sheet_files"), read_table(spark, tables_dir, "sheet_rows"), location,
+        spark, table_path(tables_dir, "sheet_files"), table_path(tables_dir, "sheet_rows"), location,
         view=view,
     )
     query.awaitTermination()
@@ -386,7 +386,7 @@ def stream_load_grade_sheets(spark: SparkSession, tables_dir: str, location: str
     location = location or scratch_path(spark, "stream-load")
     start = loading.next_row_id(_grades(spark, tables_dir))
     query = uploads.stream_load_grade_sheets(
-        spark, table_path(tables_dir, "sheet_files"), read_table(spark, tables_dir, "sheet_rows"), location, start
+        spark, table_path(tables_dir, "sheet_files"), table_path(tables_dir, "sheet_rows"), location, start
     )
     query.awaitTermination()
     return uploads.loaded_rows(spark, location)

@@ -101,8 +101,8 @@ def with_rounded_scores(results: DataFrame, policy: RankingPolicy = DEFAULT_POLI
         .withColumn("merit_average", units_to_double("merit_units", policy.average_scale))
         .withColumn("access_score", units_to_double(access_units, policy.access_scale))
         .withColumn("lifted", F.coalesce(access_raw != access_units, F.lit(False)))
-        .withColumn("raw_average", (F.col("weighted") / F.col("denominator")).cast("double"))
-        .withColumn("series", class_series("class_code"))
+        .withColumn("raw_average", F.col("weighted").cast("double") / F.col("denominator").cast("double"))
+        .withColumn("series", F.upper(class_series("class_code")))
         .withColumn("subject_count", F.col("subject_count").cast("int"))
     )
 

@@ -23,14 +23,17 @@ ACCESS_THRESHOLD = 8
 
 
 def ranking_report(ranking: DataFrame) -> DataFrame:
-    """Every stored row, without student identity, ordered by course and then series (not by rank)."""
-    return ranking.orderBy(F.col("course_id").asc(), class_series("class_code").asc()).select(*REPORT_COLUMNS)
+    """Every stored row, without student identity, ordered by course and then series (not by rank).
+
+    The row id comes last, so that the rows of one course and series spread over many sort tasks.
+    """
+    return ranking.orderBy(F.col("course_id").asc(), class_series("class_code").asc(), F.col("row_id")).select(*REPORT_COLUMNS)
 
 
 def course_ranking_report(ranking: DataFrame, course_id: int = 189) -> DataFrame:
     """The listing of one course, ordered by series; shows scholarships shared by tied students."""
     rows = ranking.filter(F.col("course_id") == F.lit(course_id))
-    return rows.orderBy(class_series("class_code").asc()).select(*REPORT_COLUMNS)
+    return rows.orderBy(class_series("class_code").asc(), F.col("row_id")).select(*REPORT_COLUMNS)
 
 
 def award_count(ranking: DataFrame) -> DataFrame:

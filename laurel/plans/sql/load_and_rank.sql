@@ -61,28 +61,30 @@ eligible AS (
     WHERE (semester = 1 AND subject_id NOT IN (441, 448, 2627, 3528))
        OR (semester = 2 AND subject_id NOT IN (441, 448))
 ),
+-- Hours of each enrolment by semester: it divides by those of semester 1 if it has any, else of semester 2.
+enrolments AS (
+    SELECT student_id, course_id, year, class_key,
+           sum(credit_hours) FILTER (WHERE semester = 1) AS first_hours,
+           sum(credit_hours) FILTER (WHERE semester = 2) AS second_hours
+    FROM eligible
+    GROUP BY ALL
+),
 results AS (
     SELECT e.student_id, e.name_key, e.year, e.semester, e.class_key, e.course_id,
            min(e.student_name) AS student_name,
            min(e.class_code) AS class_code,
            count(*) AS subject_count,
            sum(e.credit_hours * e.score_micro) AS n,
-           -- the enrolment's semester-1 eligible hours if any, else its semester-2 hours
-           coalesce(
-               (SELECT sum(h.credit_hours) FROM eligible h
-                WHERE h.student_id = e.student_id AND h.course_id = e.course_id AND h.year = e.year
-                  AND h.class_key = e.class_key AND h.semester = 1),
-               (SELECT sum(h.credit_hours) FROM eligible h
-                WHERE h.student_id = e.student_id AND h.course_id = e.course_id AND h.year = e.year
-                  AND h.class_key = e.class_key AND h.semester = 2)) AS d
+           coalesce(any_value(first_hours), any_value(second_hours)) AS d
     FROM eligible e
+    JOIN enrolments USING (student_id, course_id, year, class_key)
     GROUP BY e.student_id, e.name_key, e.year, e.semester, e.class_key, e.course_id
 ),
 rounded AS (
     SELECT *,
            sign(n) * ((2 * abs(n) + 1000 * d) // (2000 * d)) AS merit_units,
            sign(n) * ((2 * abs(n) + 100000 * d) // (200000 * d)) AS access_units,
-           substr(class_code, 1, 1) AS series
+           upper(substr(class_code, 1, 1)) AS series
     FROM results
 ),
 ranked AS (

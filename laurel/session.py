@@ -38,14 +38,16 @@ def warehouse_dir(spark: SparkSession) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, from the session.
 
-    A cluster names it in spark.checkpoint.dir. Only when the session has none is one made under the
-    warehouse folder, which is shared storage as well.
+    A cluster names it in spark.checkpoint.dir. On a local master, where there is one machine, a
+    session without it gets a folder under its warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = configured or os.path.join(_strip_scheme(warehouse_dir(spark)), "_checkpoints")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir() or path

@@ -1,8 +1,8 @@
 """A stored layout of grades that makes lookups read little data.
 
 Files are grouped by course (one folder per course, so a course lookup lists only its folder) and sorted
-within each file by student, subject and class, which keeps parquet min/max statistics narrow; parquet Bloom
-filters on student_id and subject_id let the reader skip row groups that cannot hold a looked-up value.
+within each file by class, subject and student. A class then lies in few row groups and its subjects in few pages, as
+their min/max statistics show; Bloom filters on student_id and subject_id let the reader skip the other row groups.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ def write_clustered(
     df: DataFrame,
     path: str,
     partition_by: str = "course_id",
-    sort_by: tuple[str, ...] = ("student_id", "subject_id", "class_code"),
+    sort_by: tuple[str, ...] = ("class_code", "subject_id", "student_id"),
     bloom_columns: tuple[str, ...] = BLOOM_COLUMNS,
     files_per_partition_key: int | None = None,
 ) -> None:

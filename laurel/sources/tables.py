@@ -42,20 +42,22 @@ def append_grades(df: DataFrame, table: str) -> None:
 
 
 def create_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Creates the database if absent, and (re)creates empty `grades` and `ranking` tables in it.
+    """Creates the database if absent, and (re)creates an empty `grades` table and an empty published `ranking` in it.
 
-    A published ranking is a view over a snapshot; it is dropped like a table.
+    The ranking is a view over its last snapshot from the start, so that later rankings can be published to it.
     """
     from laurel.schema import GRADES_SCHEMA, RANKING_SCHEMA
+    from laurel.sources.publish import publish
 
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
-    for name, schema in (("grades", GRADES_SCHEMA), ("ranking", RANKING_SCHEMA)):
-        full = f"{database}.{name}"
+    for full in (f"{database}.grades", f"{database}.ranking"):
         if spark.catalog.tableExists(full):
             kind = "VIEW" if spark.catalog.getTable(full).tableType == "VIEW" else "TABLE"
             spark.sql(f"DROP {kind} {full}")
-        spark.catalog.createTable(full, schema=schema, source="parquet")
+    spark.catalog.createTable(f"{database}.grades", schema=GRADES_SCHEMA, source="parquet")
+    folder = os.path.join(spark.catalog.getDatabase(database).locationUri, "ranking_snapshots")
+    publish(spark.createDataFrame([], RANKING_SCHEMA), folder, f"{database}.ranking")
 
 
 def add_column(spark: SparkSession, table: str, name: str, data_type: str) -> DataFrame:

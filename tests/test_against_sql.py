@@ -18,7 +18,7 @@ LIBRARY_JOBS = [name for name in stated_jobs() if hasattr(jobs, name)]
 
 def normalise(value):
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+        return None if math.isnan(value) else float(f"{value:.12g}")
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     if isinstance(value, dict):

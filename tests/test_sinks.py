@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from fixtures import golden_grades, grade_rows
 from laurel.operators.row_ids import assign_row_ids
 from laurel.plans import merit
-from laurel.schema import GRADE_COLUMNS, RANKING_COLUMNS
+from laurel.schema import GRADE_COLUMNS, RANKING_COLUMNS, RANKING_SCHEMA
 from laurel.sources import jdbc, layout, publish
-from laurel.sources.tables import add_column
+from laurel.sources.tables import add_column, create_tables
 
 
 def test_refresh_replaces_whole_and_failure_keeps_previous(spark, scratch):
@@ -135,3 +135,13 @@ def test_command_line_lists_and_runs_jobs(spark, scratch, capsys):
     assert "merit_ranking" in names and "grades_by_course" in names and len(names) >= 55
     main(["run", "award_count", data_dir("sf0.001"), "--output", f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").first().award_count >= 0
+
+
+def test_rankings_are_published_into_a_new_database(spark, scratch):
+    create_tables(spark, "college_setup", scratch)
+    assert spark.table("college_setup.ranking").count() == 0
+    for rows in (1, 2):
+        ranking = spark.range(rows).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in RANKING_SCHEMA if f.name != "row_id"])
+        publish.publish_ranking(ranking, scratch, "college_setup.ranking")
+        assert spark.table("college_setup.ranking").count() == rows
+    spark.sql("DROP DATABASE college_setup CASCADE")
