@@ -124,7 +124,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFr
         return grams[grams < _LOW]
 
     common = common_grams(texts, low_grams)
-    buckets = partitions(documents.sparkSession) * BUCKETS_PER_PARTITION
+    buckets = partitions(documents.sparkSession) * BUCKETS_PER_PARTITION * 2  # runs of short windows take more room
     runs = texts.mapInArrow(_send_runs(common, buckets, size), "bucket int, packed binary, id long, repeats binary")
     repeats = stored(runs.groupBy("bucket").applyInArrow(_find_repeats(size), "id long, repeats binary"), "repeated-windows")
     per_document = repeats.groupBy("id").agg(F.collect_list("repeats").alias("repeats"))
