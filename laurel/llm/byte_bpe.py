@@ -27,7 +27,7 @@ from laurel.llm.words import BLANKS, encode_distinct, slices, spans, text_bytes
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # White space beyond ASCII: a run that mixes both kinds can be one piece.
 _WIDE_BLANK = regex.compile(r"[^\S\x09-\x0D\x20]")
-MEMO_SIZE = 1_000_000  # remembered strings of a worker; it starts afresh when there are more
+MEMO_SIZE = 500_000  # remembered strings of a worker; it starts afresh when there are more
 
 
 class BytePairEncoder:
@@ -42,7 +42,7 @@ class BytePairEncoder:
             self.tokens[rank] = token
             self.automaton.add_word(token.decode("latin-1"), (len(token), rank))
         self.automaton.make_automaton()
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[int, bool] = {}
         self._shorter: dict[int, int | None] = {}
         self._known: dict[str, bytes] = {}
 
@@ -58,7 +58,7 @@ class BytePairEncoder:
 
     def together(self, left: int, right: int) -> bool:
         """Whether the merges keep these two tokens apart, side by side."""
-        pair = (left, right)
+        pair = left << 32 | right
         if pair not in self._pairs:
             if len(self._pairs) > MEMO_SIZE:
                 self._pairs.clear()

@@ -89,11 +89,13 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
 
 def _learn(batches: Iterator[pa.RecordBatch], rate=0.5, smooth=1.0, l1=4.0, l2=1.0, rounds=3) -> Iterator[pa.RecordBatch]:
     """FTRL-proximal over the examples, several times; the bias is the feature -1 and has no penalty."""
-    examples = [
-        (np.append(np.asarray(x, np.int64), SPACE), float(y))
-        for batch in batches
-        for x, y in zip(batch.column("features").to_numpy(zero_copy_only=False), batch.column("toxic").to_pylist(), strict=True)
-    ]
+    examples = []
+    for batch in batches:
+        lists = batch.column("features")
+        ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)
+        flat = np.insert(lists.flatten().to_numpy(zero_copy_only=False), ends, SPACE)  # the bias is in every example
+        parts = np.split(flat, (ends + np.arange(1, len(ends) + 1))[:-1])
+        examples += zip(parts, map(float, batch.column("toxic").to_pylist()), strict=True)
     pull, seen = np.zeros(SPACE + 1), np.zeros(SPACE + 1)
 
     def weigh(x: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from laurel.llm.words import BLANKS, LOWER, Words, byte_set, ranges, text_bytes, words_of
 
-MEMO_SIZE = 1_000_000  # remembered strings of a worker; it starts afresh when there are more
+MEMO_SIZE = 700_000  # remembered strings of a worker; it starts afresh when there are more
 _LETTERS = byte_set((ord("A"), ord("Z")), (ord("a"), ord("z")))
 
 
