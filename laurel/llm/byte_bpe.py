@@ -27,7 +27,8 @@ from laurel.llm.words import BLANKS, encode_distinct, slices, spans, text_bytes
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # White space beyond ASCII: a run that mixes both kinds can be one piece.
 _WIDE_BLANK = regex.compile(r"[^\S\x09-\x0D\x20]")
-MEMO_SIZE = 500_000  # remembered strings of a worker; it starts afresh when there are more
+SLICE = 4 << 20  # bytes of text that are encoded at once
+MEMO_SIZE = 300_000  # remembered strings of a worker; it starts afresh when there are more
 
 
 class BytePairEncoder:
@@ -154,7 +155,7 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     schema = others.withColumn("tokens", F.array().cast("array<int>")).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             encoded = encoder(ranks_path).encode(batch.column("text"))
             ends = np.zeros(len(encoded) + 1, np.int32)
             np.cumsum([len(ids) >> 2 for ids in encoded], out=ends[1:])
@@ -182,7 +183,7 @@ def encoding_digests(documents: DataFrame, ranks_path: str) -> DataFrame:
     that the ids decode to. Null texts count as empty."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             coder = encoder(ranks_path)
             counts, ids_digests, decoded_digests = [], [], []
             for data in coder.encode(batch.column("text")):

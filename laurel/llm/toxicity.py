@@ -19,6 +19,7 @@ from laurel.llm.storage import folded, unfolded
 from laurel.llm.words import byte_set, hash_distinct, mix, slices, split_words
 
 SPACE = 1 << 20  # hashed features; also the bound on the model's size
+SLICE = 4 << 20  # bytes of text whose features are held at once
 SAMPLE = 16_000  # labelled documents that a model is fitted on, about
 STEM = 4
 THRESHOLD = 0.3
@@ -69,7 +70,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             keys = np.unique(np.concatenate([row * SPACE + feature for row, feature in features(batch.column("text"))]))
             ends = np.searchsorted(keys, np.arange(len(batch) + 1) * SPACE).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array((keys % SPACE).astype(np.int32)))
@@ -123,7 +124,7 @@ def score(documents: DataFrame, model: Model, name: str = "toxicity") -> DataFra
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = model.dense()
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             keys = []
             for row, feature in features(batch.column("text")):
                 used = np.flatnonzero(weights[feature])
