@@ -43,7 +43,7 @@ def _send_runs(common: np.ndarray, buckets: int, size: int):
     of the others are known to be repeats and travel as hashes."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=SLICE):
+        for batch in slices(batches, size=SLICE // 2):
             words = space_words(batch.column("text"))
             docs = batch.column("id").to_numpy(zero_copy_only=False)
             hashes = RangeHashes(words.data)
@@ -131,7 +131,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFr
     joined = texts.join(per_document, "id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=SLICE):
+        for batch in slices(batches, size=SLICE // 2):
             words = space_words(batch.column("text"))
             removed, hashes = np.zeros(len(words.starts), dtype=bool), None
             for row, packed in enumerate(batch.column("repeats").to_pylist()):
