@@ -7,6 +7,7 @@ text into the next.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -63,8 +64,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
+def return_memory() -> None:
+    """Gives freed memory, which the allocators would keep for later, back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `size` bytes of `column`."""
+    """The same rows in batches of about `size` bytes of `column`.
+
+    A worker process serves many tasks, so what earlier steps and this one have freed goes back to the system.
+    """
+    return_memory()
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
         at = 0
@@ -72,6 +85,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, side="right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+    return_memory()
 
 
 def spans(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
