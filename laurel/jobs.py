@@ -17,7 +17,7 @@ from laurel.policy import OWN_SEMESTER_POLICY, TERM_COHORT_POLICY
 from laurel.schema import GRADE_COLUMNS, RANKING_COLUMNS
 from laurel.session import scratch_path
 from laurel.sources import layout, publish
-from laurel.sources.tables import append_rows, read_table, table_path
+from laurel.sources.tables import read_table, table_path
 from laurel.streaming import ranking as streaming_ranking
 from laurel.streaming import uploads
 
@@ -302,20 +302,16 @@ def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_grade_sheets(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Loads accepted uploads: appends their rows to the grades store at `target` (by default a new folder)
-    and returns the store's rows."""
-    rows = loading.load_grade_sheets(*_sheets(spark, tables_dir), _grades(spark, tables_dir))
+    """Loads the uploads that the store at `target` (by default a new folder) has no record of, and returns all its
+    rows. Rejected workbooks are recorded there with a reason."""
     target = target or scratch_path(spark, "grade-loads")
-    append_rows(rows, target)
-    return spark.read.parquet(target).select(*loading.LOADED_COLUMNS)
+    return uploads.load_new_uploads(*_sheets(spark, tables_dir), _grades(spark, tables_dir), target)
 
 
 def load_grade_sheets_lenient(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """As load_grade_sheets, with unreadable numbers loaded as defaults instead of rejecting the workbook."""
-    rows = loading.load_grade_sheets(*_sheets(spark, tables_dir), _grades(spark, tables_dir), strict_numbers=False)
     target = target or scratch_path(spark, "grade-loads")
-    append_rows(rows, target)
-    return spark.read.parquet(target).select(*loading.LOADED_COLUMNS)
+    return uploads.load_new_uploads(*_sheets(spark, tables_dir), _grades(spark, tables_dir), target, strict_numbers=False)
 
 
 def load_latest_sheet_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,11 +334,9 @@ def load_and_rank(spark: SparkSession, tables_dir: str, location: str | None = N
     """Loads accepted uploads into the grades store, then republishes the ranking over all grades."""
     location = location or scratch_path(spark, "load-and-rank")
     grades = _grades(spark, tables_dir)
-    new_rows = loading.load_grade_sheets(*_sheets(spark, tables_dir), grades)
-    loaded_path = os.path.join(location, "grade_loads")
-    append_rows(new_rows, loaded_path)
+    loaded = uploads.load_new_uploads(*_sheets(spark, tables_dir), grades, os.path.join(location, "grade_loads"))
     columns = ["row_id", *GRADE_COLUMNS]
-    all_grades = grades.select(*columns).unionByName(spark.read.parquet(loaded_path).select(*columns))
+    all_grades = grades.select(*columns).unionByName(loaded.select(*columns))
     published = publish.publish_ranking(merit.merit_ranking(all_grades), location, view)
     return published.select(*RANKING_COLUMNS)
 
@@ -355,16 +349,9 @@ def write_lookup_layout(spark: SparkSession, tables_dir: str, location: str | No
     return layout.read_clustered(spark, path, grades.columns)
 
 
-def resume_grade_load(spark: SparkSession, tables_dir: str, location: str | None = None,
-                      chunks: int = 4, max_chunks: int | None = None) -> DataFrame:
-    """Loads all uploads in restartable chunks; rerunning with the same location finishes an interrupted load.
-
-    Returns every row committed so far.
-    """
-    location = location or scratch_path(spark, "resumable-load")
-    files, rows = _sheets(spark, tables_dir)
-    loading.load_in_chunks(files, rows, _grades(spark, tables_dir), location, chunks, max_chunks)
-    return uploads.loaded_rows(spark, location)
+def resume_grade_load(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Finishes an interrupted load at `location`, with uploads that came since, and returns all rows loaded there."""
+    return load_grade_sheets(spark, tables_dir, location or scratch_path(spark, "resumable-load"))
 
 
 # Streams -------------------------------------------------------------------------------------------------
