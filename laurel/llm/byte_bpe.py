@@ -27,7 +27,7 @@ from laurel.llm.words import BLANKS, encode_distinct, slices, spans, text_bytes
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # White space beyond ASCII: a run that mixes both kinds can be one piece.
 _WIDE_BLANK = regex.compile(r"[^\S\x09-\x0D\x20]")
-SLICE = 4 << 20  # bytes of text that are encoded at once
+SLICE = 2 << 20  # bytes of text that are encoded at once
 MEMO_SIZE = 300_000  # remembered strings of a worker; it starts afresh when there are more
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laurel.llm.storage import folded, stored, unfolded
+from laurel.llm.windows import SLICE
 from laurel.llm.words import byte_set, covered, slices, split_words
 
 WINDOW = 10
@@ -74,7 +75,7 @@ def _scanner(windows: dict[str, set[str]], names: list[str]):
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = build_automaton(windows) if windows else None
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE):
             words = split_words(batch.column("text"), _NO_WORD, lower=True)
             distinct = words.distinct.cast(pa.large_string()).to_pylist()
             lengths = np.fromiter(map(len, distinct), np.int64, len(distinct)) + 1

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from laurel.llm.storage import partitions, row_key, stored
 from laurel.llm.windows import BUCKETS_PER_PARTITION, SLICE, common_grams
-from laurel.llm.words import RangeHashes, mix, ranges, slices, space_words
+from laurel.llm.words import RangeHashes, mix, ranges, return_memory, slices, space_words
 
 SHINGLE = 5
 SIMILARITY = (75, 100)
@@ -166,6 +166,7 @@ def _gather_around_pivots(buckets: int):
     first of them, the pivot."""
 
     def gather(table: pa.Table) -> pa.Table:
+        return_memory()
         entries = np.unique(_unpack(table))
         # In the group of a size class are the sets of that class and of the one below it.
         below = entries.copy()
@@ -193,6 +194,7 @@ def _gather_around_pivots(buckets: int):
 def _choose_blocks(table: pa.Table) -> pa.Table:
     """The blocks that each set has to enter. Linked sets meet in many list entries, so each may leave out the blocks
     with the fewest of its entries as long as these are less than half of what every link has."""
+    return_memory()
     found = np.frombuffer(b"".join(table.column("pairs").to_pylist()), _MEMBER)
     found = found[np.lexsort((found["block"], found["set"]))]
     new = np.flatnonzero(np.append(True, (np.diff(found["set"]) != 0) | (np.diff(found["block"]) != 0))) if len(found) else []
@@ -254,6 +256,7 @@ def linked_parts(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _compare_blocks(table: pa.Table) -> pa.Table:
     """Links in the blocks of a bucket: each member with the first one of its connected part."""
+    return_memory()
     table = table.combine_chunks().sort_by([("pivot", "ascending"), ("chunks", "ascending"), ("class", "ascending")])
     classes = table.column("class").to_numpy()
     block = np.stack([table.column("pivot").to_numpy(), table.column("chunks").to_numpy()])
