@@ -2,7 +2,8 @@
 
 A tokenizer made for natural text needs few tokens for it. Characters per token, the share of tokens that stand for
 single bytes, and the entropy of the tokens tell tables, code dumps, shouting and endless repetition from prose. What
-is normal differs by language, so each measure has a band per language, taken from all documents of that language.
+is normal differs by language and by length, so each measure has a band per language and length class, taken from all
+documents of that class.
 """
 
 from __future__ import annotations
@@ -27,14 +28,14 @@ MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 
 @dataclass(frozen=True)
 class Bands:
-    """How far a measure may lie beyond its language's median on the side that junk lies on: fewer characters per
-    token, more byte tokens, lower entropy. The first number counts median absolute deviations, the second is the
-    least distance in the measure's own unit, so that a language whose texts are all alike rejects nothing."""
+    """How far a measure may lie beyond its class's median on the side that junk lies on: fewer characters per token,
+    more byte tokens, lower entropy. The first number counts median absolute deviations, the second is the least
+    distance in the measure's own unit, so that a class whose texts are all alike rejects nothing."""
 
-    chars_per_token: tuple[float, float] = (9.0, 0.2)
+    chars_per_token: tuple[float, float] = (9.0, 0.1)
     byte_share: tuple[float, float] = (9.0, 0.2)
-    token_entropy: tuple[float, float] = (3.0, 0.03)
-    least_tokens: int = 60  # shorter texts say too little about their tokens
+    token_entropy: tuple[float, float] = (3.5, 0.03)
+    least_texts: int = 50  # fewer say too little about what is normal for their length
 
 
 def _dup_lines(words: Words) -> np.ndarray:
@@ -128,13 +129,38 @@ def measure(documents: DataFrame, model_path: str) -> DataFrame:
     )
 
 
-def language_bands(measured: DataFrame, bands: Bands = Bands()) -> DataFrame:
-    """A row per language with the limit of each measure, from all its texts that are long enough."""
-    enough = measured.filter(F.col("n_tokens") >= bands.least_tokens)
-    middle = enough.groupBy("lang").agg(*[F.percentile_approx(m, 0.5).alias(f"{m}_mid") for m in MEASURES])
-    middle = middle.withColumnRenamed("lang", "_lang")
-    apart = enough.join(middle, F.col("lang").eqNullSafe(F.col("_lang"))).select(
-        "lang", *[f"{m}_mid" for m in MEASURES], *[F.abs(F.col(m) - F.col(f"{m}_mid")).alias(m) for m in MEASURES]
+def with_length_class(measured: DataFrame, least_texts: int) -> DataFrame:
+    """Adds `length_class`: two classes for each doubling of the tokens.
+
+    A class with too few texts of a language joins the nearest one that has enough. If the language has none, all its
+    texts are one class, -1.
+    """
+    measured = measured.withColumn("_length", F.floor(2 * F.log2(F.greatest("n_tokens", F.lit(1)))))
+    sizes = measured.groupBy("lang", "_length").agg(F.count("*").alias("texts"))
+    full = sizes.filter(F.col("texts") >= least_texts).select(F.col("lang").alias("_lang"), F.col("_length").alias("_full"))
+    distance = F.struct(F.abs(F.col("_length") - F.col("_full")), "_full")
+    nearest = (
+        sizes.join(F.broadcast(full), F.col("lang").eqNullSafe(F.col("_lang")), "left")
+        .groupBy(F.col("lang").alias("_lang"), F.col("_length").alias("_own"))
+        .agg(F.coalesce(F.min_by("_full", distance), F.lit(-1)).alias("length_class"))
+    )
+    same = F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("_length") == F.col("_own"))
+    return measured.join(F.broadcast(nearest), same).drop("_length", "_lang", "_own")
+
+
+def _join_class(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Adds the columns of a table with a row per language and length class."""
+    classes = classes.withColumnsRenamed({"lang": "_lang", "length_class": "_class"})
+    same = F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("length_class") == F.col("_class"))
+    return texts.join(F.broadcast(classes), same).drop("_lang", "_class")
+
+
+def class_bands(classed: DataFrame, bands: Bands = Bands()) -> DataFrame:
+    """A row per language and length class with the limit of each measure, from all its texts."""
+    key = ("lang", "length_class")
+    middle = classed.groupBy(*key).agg(*[F.percentile_approx(m, 0.5).alias(f"{m}_mid") for m in MEASURES])
+    apart = _join_class(classed, middle).select(
+        *key, *[f"{m}_mid" for m in MEASURES], *[F.abs(F.col(m) - F.col(f"{m}_mid")).alias(m) for m in MEASURES]
     )
     limits = []
     for m in MEASURES:
@@ -142,26 +168,23 @@ def language_bands(measured: DataFrame, bands: Bands = Bands()) -> DataFrame:
         reach = F.greatest(F.percentile_approx(m, 0.5) * deviations, F.lit(least))
         middle = F.first(f"{m}_mid")
         limits.append((middle + reach if m == "byte_share" else middle - reach).alias(f"{m}_limit"))
-    return apart.groupBy("lang").agg(*limits)
+    return apart.groupBy(*key).agg(*limits)
 
 
 def judge(documents: DataFrame, model_path: str, bands: Bands = Bands()) -> DataFrame:
     """doc_id, the counts, `base_failed` and `kept` of every row, and the measures.
 
     The base rule fails texts of under 10 words and texts of which over a fifth of the words repeat. The others are
-    kept if each measure lies in its language's band; texts with few tokens always are. A null language is one of its
-    own.
+    kept if each measure lies in the band of their language and length. A null language is one of its own.
     """
     measured = stored(measure(documents, model_path), "text-measures")
-    limits = language_bands(measured, bands).withColumnRenamed("lang", "_lang")
+    classed = with_length_class(measured, bands.least_texts)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     normal = (
         (F.col("chars_per_token") >= F.col("chars_per_token_limit"))
         & (F.col("byte_share") <= F.col("byte_share_limit"))
         & (F.col("token_entropy") >= F.col("token_entropy_limit"))
     )
-    normal = F.coalesce(normal, F.lit(True)) | (F.col("n_tokens") < bands.least_tokens)
-    return (
-        measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-        .select("doc_id", *COUNTS, failed.alias("base_failed"), (~failed & normal).alias("kept"), "lang", *MEASURES)
+    return _join_class(classed, class_bands(classed, bands)).select(
+        "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & normal).alias("kept"), "lang", *MEASURES
     )

@@ -45,6 +45,17 @@ def test_quality_counts_and_verdicts(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id long, lang string, text string"), MODEL).collect() == []
 
 
+def test_junk_is_told_from_prose_of_its_own_length(spark):
+    chance = random.Random(3)
+    texts = [prose(chance, size) for size in (30, 1200) for _ in range(60)]
+    marked = " ".join(word + "%%%" * (i % 4 == 0) for i, word in enumerate(prose(chance, 1200).split()))
+    junk = [" | ".join(chance.choices(WORDS, k=25)), marked]
+    rows = [(i, "en", t) for i, t in enumerate([*texts, *junk])]
+    result = quality.judge(spark.createDataFrame(rows, "doc_id long, lang string, text string"), MODEL).collect()
+    assert not any(r.base_failed for r in result)
+    assert {r.doc_id for r in result if not r.kept} == {len(texts), len(texts) + 1}
+
+
 def test_toxicity_on_held_out_documents(spark):
     chance = random.Random(2)
     rows = []
