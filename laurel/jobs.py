@@ -17,7 +17,7 @@ from laurel.policy import OWN_SEMESTER_POLICY, TERM_COHORT_POLICY
 from laurel.schema import GRADE_COLUMNS, RANKING_COLUMNS
 from laurel.session import scratch_path
 from laurel.sources import layout, publish
-from laurel.sources.tables import read_table, table_path
+from laurel.sources.tables import append_missing_grades, read_table, table_path
 from laurel.streaming import ranking as streaming_ranking
 from laurel.streaming import uploads
 
@@ -301,17 +301,24 @@ def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.duplicate_uploads(*_sheets(spark, tables_dir))
 
 
+def _load_into_grades(spark: SparkSession, tables_dir: str, target: str, strict_numbers: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Loads new uploads into the store at `target` and appends their rows to its grades table, `<target>/grades`,
+    which begins with the stored grades. Returns the loaded rows and that table."""
+    grades, columns = _grades(spark, tables_dir), ["row_id", *GRADE_COLUMNS]
+    loaded = uploads.load_new_uploads(*_sheets(spark, tables_dir), grades, target, strict_numbers)
+    rows = grades.select(*columns).unionByName(loaded.select(*columns))
+    return loaded, append_missing_grades(rows, os.path.join(target, "grades"))
+
+
 def load_grade_sheets(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Loads the uploads that the store at `target` (by default a new folder) has no record of, and returns all its
-    rows. Rejected workbooks are recorded there with a reason."""
-    target = target or scratch_path(spark, "grade-loads")
-    return uploads.load_new_uploads(*_sheets(spark, tables_dir), _grades(spark, tables_dir), target)
+    """Loads the uploads that the store at `target` (by default a new folder) has no record of, appends their rows to
+    its grades table, and returns all rows loaded there. Rejected workbooks are recorded there with a reason."""
+    return _load_into_grades(spark, tables_dir, target or scratch_path(spark, "grade-loads"))[0]
 
 
 def load_grade_sheets_lenient(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """As load_grade_sheets, with unreadable numbers loaded as defaults instead of rejecting the workbook."""
-    target = target or scratch_path(spark, "grade-loads")
-    return uploads.load_new_uploads(*_sheets(spark, tables_dir), _grades(spark, tables_dir), target, strict_numbers=False)
+    return _load_into_grades(spark, tables_dir, target or scratch_path(spark, "grade-loads"), strict_numbers=False)[0]
 
 
 def load_latest_sheet_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,12 +338,9 @@ def refresh_ranking(spark: SparkSession, tables_dir: str, location: str | None =
 
 def load_and_rank(spark: SparkSession, tables_dir: str, location: str | None = None,
                   view: str = "ranking") -> DataFrame:
-    """Loads accepted uploads into the grades store, then republishes the ranking over all grades."""
+    """Appends accepted uploads to the grades table, then republishes the ranking over all of it."""
     location = location or scratch_path(spark, "load-and-rank")
-    grades = _grades(spark, tables_dir)
-    loaded = uploads.load_new_uploads(*_sheets(spark, tables_dir), grades, os.path.join(location, "grade_loads"))
-    columns = ["row_id", *GRADE_COLUMNS]
-    all_grades = grades.select(*columns).unionByName(loaded.select(*columns))
+    _, all_grades = _load_into_grades(spark, tables_dir, os.path.join(location, "grade_loads"))
     published = publish.publish_ranking(merit.merit_ranking(all_grades), location, view)
     return published.select(*RANKING_COLUMNS)
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLE_NAMES = (
     "grades", "published_ranking", "sheet_files", "sheet_rows", "excluded_subjects", "award_pools",
@@ -41,6 +43,26 @@ def append_grades(df: DataFrame, table: str) -> None:
         df.write.mode("append").insertInto(table)
 
 
+def append_missing_grades(df: DataFrame, path: str) -> DataFrame:
+    """Appends the rows that the grades table in the folder `path` lacks, and returns the whole table.
+
+    A row is there already if one with its row_id and the same values is, so that an append which was interrupted or
+    is repeated ends with every row once. Equal grades with row_ids of their own are all kept.
+    """
+    spark = df.sparkSession
+    try:
+        stored = spark.read.schema(df.schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        there = stored.select(F.col("row_id").alias("_id"), F.xxhash64(*df.columns).alias("_values")).distinct()
+        same = F.col("row_id").eqNullSafe(F.col("_id")) & (F.xxhash64(*df.columns) == F.col("_values"))
+        df = df.join(there, same, "left_anti")
+    append_grades(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def create_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Creates the database if absent, and (re)creates an empty `grades` table and an empty published `ranking` in it.
 
