@@ -151,3 +151,8 @@ def test_benchmark_passages(spark, monkeypatch):
     assert clean.columns == ["doc_id", "text", "items"]
     assert clean.count() == sum(hits_by_force(t, items)[1] == 0 for _, t in rows)
     assert decontamination.find_passages(documents, benchmark.limit(0)).filter("n_hit > 0").count() == 0
+
+
+def test_digits_count_wherever_they_stand_in_a_word():
+    assert "digits 8" in personal_data.word_shape("x" * 100 + "0123456789")
+    assert personal_data.word_shape("x" * 100 + "7") == personal_data.word_shape("x7")
