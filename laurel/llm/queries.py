@@ -10,15 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laurel.llm import byte_bpe, byte_dedup, decontamination, near_copies, passage_dedup, personal_data, quality, token_counts, token_table, toxicity
+from laurel.llm import alignment, byte_bpe, byte_dedup, decontamination, near_copies, passage_dedup, personal_data, quality
+from laurel.llm import sharding, token_counts, token_table, toxicity
 from laurel.session import scratch_path
 from laurel.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 DOCUMENT_END = 1
 LONG_TEXT = 2048  # tokens
+SHARDS = 24
 
 
 def tokenizer_file(name: str) -> str:
@@ -100,3 +103,17 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_copies.near_copy_groups(_documents(spark, tables_dir))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document and its place there; the shards' sizes in bytes are nearly equal."""
+    placed = sharding.shard_documents(_documents(spark, tables_dir), scratch_path(spark, "slot-map"), SHARDS)
+    return placed.select(
+        F.col("doc_id").cast("long"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "map_version",
+    )
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level tokens of every document line up with those of the piece tokenizer, and how common that is."""
+    return alignment.link_counts(_documents(spark, tables_dir), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
