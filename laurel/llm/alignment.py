@@ -16,7 +16,6 @@ import hashlib
 import json
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,14 +28,14 @@ from laurel.llm.byte_bpe import PIECES
 from laurel.llm.storage import stored
 from laurel.llm.words import ranges, return_memory, slices
 
-SLICE = 4 << 20  # bytes of text that are aligned at once
+SLICE = 2 << 20  # bytes of text that are aligned at once
 STRETCH = 256  # tokens after which a new stretch may begin inside a text
 
 
 class Encoder(NamedTuple):
     """A tokenizer for texts that begin with a space, and the bytes that each of its ids stands for."""
 
-    encode: Callable[[list[str]], list[list[int]]]
+    encode: Callable[[str], list[int]]
     tokens: list[bytes]
 
 
@@ -62,7 +61,7 @@ def byte_level_encoder(path: str) -> Encoder:
     tokens = [b""] * (max(ids.values()) + 1)
     for token, i in ids.items():
         tokens[i] = token
-    return Encoder(lambda texts: [encoding.encode_ordinary(" " + text) for text in texts], tokens)
+    return Encoder(lambda text: encoding.encode_ordinary(" " + text), tokens)
 
 
 def piece_encoder(path: str) -> Encoder:
@@ -75,7 +74,7 @@ def piece_encoder(path: str) -> Encoder:
         piece = pieces.id_to_piece(i)
         return bytes([int(piece[3:-1], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    return Encoder(lambda texts: pieces.encode(texts, num_threads=1), list(map(token, range(pieces.vocab_size()))))
+    return Encoder(pieces.encode, list(map(token, range(pieces.vocab_size()))))
 
 
 _loaded: dict[str, Encoder] = {}
@@ -132,22 +131,22 @@ def merge(ends_a: np.ndarray, ends_b: np.ndarray, first_a: np.ndarray) -> tuple[
     return np.append(group_a, len(ends_a)), np.append(group_b, len(ends_b))
 
 
-def _flat(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    first = np.zeros(len(encoded) + 1, np.int64)
-    np.cumsum([len(ids) for ids in encoded], out=first[1:])
-    return np.frombuffer(array("i", chain.from_iterable(encoded)), np.int32), first
-
-
 def align(texts: list[str | None], one: Encoder, other: Encoder) -> Alignment:
     """Aligns two encodings of each text. Null and empty texts have no tokens, nor have those that an encoder changes:
     whose tokens' bytes aren't a space and the text."""
-    texts = [text or "" for text in texts]
-    encoded = [one.encode(texts), other.encode(texts)]
-    for row, text in enumerate(texts):
-        data = b" " + text.encode()
-        if not text or any(b"".join(map(e.tokens.__getitem__, ids[row])) != data for e, ids in zip((one, other), encoded)):
-            encoded[0][row] = encoded[1][row] = []
-    (a, first_a), (b, first_b) = map(_flat, encoded)
+    ids, ends_of_texts = (array("i"), array("i")), (array("q", [0]), array("q", [0]))
+    for text in texts:
+        encoded = [e.encode(text) if text else [] for e in (one, other)]
+        data = b" " + text.encode() if text else b""
+        for side, e in enumerate((one, other)):
+            if b"".join(map(e.tokens.__getitem__, encoded[side])) != data:
+                encoded = [[], []]
+                break
+        for side in (0, 1):
+            ids[side].extend(encoded[side])
+            ends_of_texts[side].append(len(ids[side]))
+    a, b = (np.frombuffer(i, np.int32) for i in ids)
+    first_a, first_b = (np.frombuffer(e, np.int64) for e in ends_of_texts)
     ends = [np.cumsum(np.fromiter(map(len, e.tokens), np.int64, len(e.tokens))[ids]) for e, ids in ((one, a), (other, b))]
     return Alignment(a, b, first_a, first_b, *merge(*ends, first_a))
 
@@ -180,9 +179,9 @@ def _digests(found: Alignment) -> list[str]:
     ids[ranges(ends[::2] - sizes_a, sizes_a)] = found.a
     ids[ranges(ends[1::2] - sizes_b, sizes_b)] = found.b
     _write_ids(int(ids.max(initial=-1)) + 1)
-    first, codes = found.first_a + found.first_b, (ids * 3 + marks).tolist()
+    first, codes = found.first_a + found.first_b, ids * 3 + marks
     return [
-        hashlib.sha256(b"".join(map(_written.__getitem__, codes[start:end]))[:-1]).hexdigest() if end > start else ""
+        hashlib.sha256(b"".join(map(_written.__getitem__, codes[start:end].tolist()))[:-1]).hexdigest() if end > start else ""
         for start, end in zip(first[:-1].tolist(), first[1:].tolist())
     ]
 
@@ -210,7 +209,8 @@ _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
 def _linked(documents: DataFrame, path: str, other_path: str) -> DataFrame:
-    """A row per document with its counts, its digest and `codes`: its links as places among its slice's distinct pairs.
+    """A row per document with its counts, its digest and `codes`: its links as places among its slice's distinct pairs,
+    in two or four bytes each.
     A slice's first row also has these `pairs` and how many of the slice's documents hold each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,6 +227,7 @@ def _linked(documents: DataFrame, path: str, other_path: str) -> DataFrame:
             begins = np.flatnonzero(new)
             codes = np.empty(len(keys), np.int32)
             codes[order] = np.cumsum(new, dtype=np.int32) - 1
+            codes = codes.astype(np.uint16 if len(begins) < 1 << 16 else np.uint32)
             row = np.repeat(np.arange(len(batch), dtype=np.int32), np.diff(first))[order]
             new[1:] |= row[1:] != row[:-1]
             holders = np.add.reduceat(new, begins, dtype=np.int32) if len(begins) else np.zeros(0, np.int32)
@@ -270,7 +271,9 @@ def link_counts(documents: DataFrame, path: str, other_path: str) -> DataFrame:
     def add(rows: pa.Table, found: pa.Table) -> pa.Table:
         counts = np.zeros((2, len(found)), np.int64)
         counts[:, found.column("code").to_numpy()] = [found.column("best").to_numpy(), found.column("count").to_numpy()]
-        sums = [counts[:, np.frombuffer(c.as_py(), np.int32)].sum(axis=1) for c in rows.column("codes")]
+        sizes = rows.column("n_links").to_pylist()
+        codes = (np.frombuffer(c.as_py(), f"u{len(c.as_py()) // n if n else 2}") for c, n in zip(rows.column("codes"), sizes))
+        sums = [counts[:, c].sum(axis=1) for c in codes]
         best, total = np.array(sums, np.int64).reshape(-1, 2).T
         table = rows.select(kept[:-1]).append_column("n_best", pa.array(best)).append_column("count_sum", pa.array(total))
         return_memory()
