@@ -31,6 +31,11 @@ def class_series(class_code: str | Column) -> Column:
     return F.substring(col(class_code), 1, 1)
 
 
+def utc_day(ts: str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def term_score(score_by_semester: dict[int, str], semester: str | Column = "semester") -> Column:
     """The score that counts for a row: one column per semester, null for any other semester."""
     expr = None

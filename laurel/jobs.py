@@ -12,12 +12,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurel.plans import changes, loading, lookups, merit, predict, quality, reports
+from laurel.plans import changes, corrections, loading, lookups, merit, predict, quality, reports, upload_reports
 from laurel.policy import OWN_SEMESTER_POLICY, TERM_COHORT_POLICY
-from laurel.schema import GRADE_COLUMNS, RANKING_COLUMNS
-from laurel.session import scratch_path
-from laurel.sources import layout, publish
-from laurel.sources.tables import append_missing_grades, read_table, table_path
+from laurel.schema import RANKING_COLUMNS
+from laurel.session import materialize, scratch_path
+from laurel.sources import layout, publish, store
+from laurel.sources.tables import append_grades, create_tables, database_dir, read_table, table_path
 from laurel.streaming import ranking as streaming_ranking
 from laurel.streaming import uploads
 
@@ -110,6 +110,17 @@ def null_score_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merit.null_score_rows(_grades(spark, tables_dir))
 
 
+def award_cutoffs_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per course and series: which average reached each awarded rank in a fresh ranking."""
+    return merit.award_cutoffs_by_cohort(_grades(spark, tables_dir))
+
+
+def award_changes_own_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results whose scholarship would change if each semester were divided by its own credit hours."""
+    totals = materialize(merit.spelling_totals(merit.scored_rows(_grades(spark, tables_dir))), "spelling-totals")
+    return changes.award_changes(merit.ranking_from_totals(totals), merit.ranking_from_totals(totals, OWN_SEMESTER_POLICY))
+
+
 # Grade data checks and catalogs ------------------------------------------------------------------------------
 
 def duplicate_grade_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,6 +236,11 @@ def ranking_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.ranking_changes(merit.merit_ranking(_grades(spark, tables_dir)), _published(spark, tables_dir))
 
 
+def access_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students whose platform access a fresh ranking would grant or withdraw."""
+    return changes.access_changes(merit.merit_ranking(_grades(spark, tables_dir)), _published(spark, tables_dir))
+
+
 # Lookups -------------------------------------------------------------------------------------------------
 
 def scan_grade_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,29 +317,62 @@ def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.duplicate_uploads(*_sheets(spark, tables_dir))
 
 
-def _load_into_grades(spark: SparkSession, tables_dir: str, target: str, strict_numbers: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Loads new uploads into the store at `target` and appends their rows to its grades table, `<target>/grades`,
-    which begins with the stored grades. Returns the loaded rows and that table."""
-    grades, columns = _grades(spark, tables_dir), ["row_id", *GRADE_COLUMNS]
-    loaded = uploads.load_new_uploads(*_sheets(spark, tables_dir), grades, target, strict_numbers)
-    rows = grades.select(*columns).unionByName(loaded.select(*columns))
-    return loaded, append_missing_grades(rows, os.path.join(target, "grades"))
+def rejected_upload_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fault that gets a workbook rejected, with its header, row and cell, for the tutor to correct."""
+    return upload_reports.rejected_upload_errors(*_sheets(spark, tables_dir))
+
+
+def upload_lateness_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per term and course: how many days after the end of term the workbooks arrived, median and worst."""
+    return upload_reports.upload_lateness_by_term(*_sheets(spark, tables_dir), read_table(spark, tables_dir, "term_calendar"))
+
+
+def recover_student_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows uploaded without a student_id, with the one that stands beside the same name in the same workbook."""
+    return upload_reports.recover_student_ids(*_sheets(spark, tables_dir))
+
+
+def _load(spark: SparkSession, tables_dir: str, target: str, **options) -> None:
+    """Loads new uploads into the grades store at `target`, which begins with the stored grades."""
+    uploads.load_new_uploads(*_sheets(spark, tables_dir), table_path(tables_dir, "grades"), target, **options)
 
 
 def load_grade_sheets(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Loads the uploads that the store at `target` (by default a new folder) has no record of, appends their rows to
-    its grades table, and returns all rows loaded there. Rejected workbooks are recorded there with a reason."""
-    return _load_into_grades(spark, tables_dir, target or scratch_path(spark, "grade-loads"))[0]
+    """Appends the rows of uploads that the grades store at `target` (by default a new folder) has no record of, and
+    returns all rows loaded there. Rejected workbooks are recorded there with a reason."""
+    target = target or scratch_path(spark, "grade-loads")
+    _load(spark, tables_dir, target)
+    return store.loaded_rows(spark, target).select(*loading.LOADED_COLUMNS)
 
 
 def load_grade_sheets_lenient(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """As load_grade_sheets, with unreadable numbers loaded as defaults instead of rejecting the workbook."""
-    return _load_into_grades(spark, tables_dir, target or scratch_path(spark, "grade-loads"), strict_numbers=False)[0]
+    target = target or scratch_path(spark, "grade-loads")
+    _load(spark, tables_dir, target, strict_numbers=False)
+    return store.loaded_rows(spark, target).select(*loading.LOADED_COLUMNS)
+
 
+def load_latest_sheet_versions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """As load_grade_sheets, with rows of the latest accepted upload of each file name only: they replace those of
+    earlier uploads in the grades store. A rejected upload replaces nothing."""
+    target = target or scratch_path(spark, "latest-versions")
+    _load(spark, tables_dir, target, merge=corrections.replace_earlier_versions)
+    return store.loaded_rows(spark, target).select(*loading.LOADED_COLUMNS)
 
-def load_latest_sheet_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the latest accepted upload of each file name; earlier uploads of that name are superseded."""
-    return loading.load_latest_sheet_versions(*_sheets(spark, tables_dir), _grades(spark, tables_dir))
+
+def merge_grade_corrections(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merges new uploads into the grades store at `target` and returns its grades: a subject result that an upload
+    corrects is replaced instead of counted twice."""
+    target = target or scratch_path(spark, "corrections")
+    _load(spark, tables_dir, target, merge=corrections.replace_corrected_results)
+    return store.stored_grades(spark, target)
+
+
+def remove_repeated_loads(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrites the grades store at `target` without rows that were loaded more than once and returns its grades."""
+    target = target or scratch_path(spark, "without-repeats")
+    store.rewrite(spark, target, table_path(tables_dir, "grades"), corrections.without_repeats)
+    return store.stored_grades(spark, target)
 
 
 # Stored tables -------------------------------------------------------------------------------------------
@@ -340,8 +389,9 @@ def load_and_rank(spark: SparkSession, tables_dir: str, location: str | None = N
                   view: str = "ranking") -> DataFrame:
     """Appends accepted uploads to the grades table, then republishes the ranking over all of it."""
     location = location or scratch_path(spark, "load-and-rank")
-    _, all_grades = _load_into_grades(spark, tables_dir, os.path.join(location, "grade_loads"))
-    published = publish.publish_ranking(merit.merit_ranking(all_grades), location, view)
+    target = os.path.join(location, "grade_loads")
+    _load(spark, tables_dir, target)
+    published = publish.publish_ranking(merit.merit_ranking(store.stored_grades(spark, target)), location, view)
     return published.select(*RANKING_COLUMNS)
 
 
@@ -353,9 +403,33 @@ def write_lookup_layout(spark: SparkSession, tables_dir: str, location: str | No
     return layout.read_clustered(spark, path, grades.columns)
 
 
-def resume_grade_load(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
-    """Finishes an interrupted load at `location`, with uploads that came since, and returns all rows loaded there."""
-    return load_grade_sheets(spark, tables_dir, location or scratch_path(spark, "resumable-load"))
+def resume_grade_load(spark: SparkSession, tables_dir: str, location: str | None = None,
+                      uploads_per_commit: int = 100_000) -> DataFrame:
+    """Finishes an interrupted load at `location` after its last commit, with uploads that came since, and returns all
+    rows loaded there."""
+    location = location or scratch_path(spark, "resumable-load")
+    _load(spark, tables_dir, location, uploads_per_commit=uploads_per_commit)
+    return store.loaded_rows(spark, location).select(*loading.LOADED_COLUMNS)
+
+
+def rebuild_from_workbooks(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Sets up the catalog database `database` (by default a new one), loads every accepted workbook into it, publishes
+    the ranking there and returns it.
+
+    Whatever stood there before is replaced, so a run that was interrupted is simply repeated. The verdict on every
+    upload is published as `uploads`. If the ranking fails, the loaded grades stay and the ranking is empty.
+    """
+    database = database or f"college_{uuid.uuid4().hex[:12]}"
+    create_tables(spark, database)
+    home = database_dir(spark, database)
+    sheet_files, sheet_rows = _sheets(spark, tables_dir)
+    assessed = publish.publish(loading.assessed_uploads(sheet_files, sheet_rows), os.path.join(home, "uploads"), f"{database}.uploads")
+    rows = loading.number_rows(sheet_rows, assessed.filter("accepted"), 1, checked=True)
+    grades = f"{database}.grades"
+    append_grades(rows.select(*spark.table(grades).columns), grades)
+    ranking = merit.merit_ranking(spark.table(grades))
+    published = publish.publish_ranking(ranking, os.path.join(home, "ranking_snapshots"), f"{database}.ranking")
+    return published.select("row_id", *RANKING_COLUMNS)
 
 
 # Streams -------------------------------------------------------------------------------------------------
@@ -373,14 +447,14 @@ def upload_volume_by_day(spark: SparkSession, tables_dir: str, location: str | N
 
 
 def stream_load_grade_sheets(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
-    """Streams the uploads through the continuous loader and returns every row it loaded."""
+    """Streams the uploads into the grades store at `location`, which begins with the stored grades, and returns every
+    row loaded there."""
     location = location or scratch_path(spark, "stream-load")
-    start = loading.next_row_id(_grades(spark, tables_dir))
     query = uploads.stream_load_grade_sheets(
-        spark, table_path(tables_dir, "sheet_files"), table_path(tables_dir, "sheet_rows"), location, start
+        spark, *(table_path(tables_dir, name) for name in ("sheet_files", "sheet_rows")), location, table_path(tables_dir, "grades")
     )
     query.awaitTermination()
-    return uploads.loaded_rows(spark, location)
+    return store.loaded_rows(spark, location).select(*loading.LOADED_COLUMNS)
 
 
 def stream_ranking_refresh(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from laurel.functions.columns import (
     fail_if,
     lift_units,
     round_ratio_units,
+    text_key,
     units_to_double,
 )
 from laurel.operators.spellings import fold_partials, key_column
@@ -102,7 +103,7 @@ def with_rounded_scores(results: DataFrame, policy: RankingPolicy = DEFAULT_POLI
         .withColumn("access_score", units_to_double(access_units, policy.access_scale))
         .withColumn("lifted", F.coalesce(access_raw != access_units, F.lit(False)))
         .withColumn("raw_average", F.col("weighted").cast("double") / F.col("denominator").cast("double"))
-        .withColumn("series", F.upper(class_series("class_code")))
+        .withColumn("series", class_series(text_key("class_code")))
         .withColumn("subject_count", F.col("subject_count").cast("int"))
     )
 

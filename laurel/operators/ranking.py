@@ -19,13 +19,15 @@ from laurel.operators.joins import bounded_broadcast
 
 
 def score_ranks(
-    df: DataFrame, cohort: Sequence[str], score: str, rank: str = "merit_rank", ties: str = "ties"
+    df: DataFrame, cohort: Sequence[str], score: str, rank: str = "merit_rank", ties: str = "ties",
+    measures: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per (cohort, distinct score): its dense rank (descending, nulls last) and its row count.
+    """One row per (cohort, distinct score): its dense rank (descending, nulls last), its row count and any further
+    aggregates of its rows.
 
     The count is the number of rows sharing that rank, as the rank and the score determine each other.
     """
-    values = df.groupBy(*cohort, score).agg(F.count(F.lit(1)).alias(ties))
+    values = df.groupBy(*cohort, score).agg(F.count(F.lit(1)).alias(ties), *measures)
     order = Window.partitionBy(*cohort).orderBy(F.col(score).desc_nulls_last())
     return values.withColumn(rank, F.dense_rank().over(order))
 

@@ -1,4 +1,4 @@
-"""Differences between a freshly computed ranking and the published one."""
+"""Differences between two rankings: a fresh and the published one, or those of two rules."""
 
 from __future__ import annotations
 
@@ -58,3 +58,25 @@ def ranking_changes(new: DataFrame, old: DataFrame) -> DataFrame:
         F.col("o.award_pct").alias("old_award"), F.col("n.award_pct").alias("new_award"),
         F.col("o.merit_average").alias("old_average"), F.col("n.merit_average").alias("new_average"),
     ).select(*RESULT_KEY, "status", "old_rank", "new_rank", "old_award", "new_award", "old_average", "new_average")
+
+
+def access_changes(new: DataFrame, old: DataFrame, threshold: float = 8.0) -> DataFrame:
+    """Students who have platform access in just one of two rankings, and their best access score in each.
+
+    A student has access by any row that reaches `threshold`. Null and NaN scores are ignored, and a student missing
+    from a ranking has none.
+    """
+    best = lambda df, name: df.groupBy("student_id").agg(F.max(F.when(~F.isnan("access_score"), F.col("access_score"))).alias(name))
+    both = best(old, "old_score").join(best(new, "new_score"), "student_id", "full_outer")
+    had, has = (F.coalesce(F.col(c) >= threshold, F.lit(False)) for c in ("old_score", "new_score"))
+    return both.filter(had != has).select("student_id", F.when(has, "grant").otherwise("withdraw").alias("change"), "old_score", "new_score")
+
+
+def award_changes(present: DataFrame, own: DataFrame) -> DataFrame:
+    """Results whose scholarship differs between two rankings of the same grades, with both averages, ranks and awards."""
+    columns = {"average": "merit_average", "rank": "merit_rank", "award": "award_pct"}
+    sides = [df.select(*RESULT_KEY, *[F.col(c).alias(f"{side}_{name}") for name, c in columns.items()])
+             for side, df in (("present", present), ("own", own))]
+    change = F.when(F.col("present_award").isNull(), "gain").when(F.col("own_award").isNull(), "lose").otherwise("differ")
+    changed = sides[0].join(sides[1], RESULT_KEY).filter(~F.col("present_award").eqNullSafe(F.col("own_award")))
+    return changed.select(*RESULT_KEY, change.alias("change"), *[f"{side}_{name}" for name in columns for side in ("present", "own")])

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laurel.functions.columns import exact_score, text_key
+from laurel.functions.columns import class_series, exact_score, text_key, units_to_double
 from laurel.operators.averages import spelling_totals, term_results
 from laurel.operators.eligibility import (
     eligibility_condition,
@@ -152,25 +152,47 @@ def mixed_denominator_terms(grades: DataFrame, policy: RankingPolicy = DEFAULT_P
     )
 
 
+def _ranked_averages(grades: DataFrame, policy: RankingPolicy) -> DataFrame:
+    """One row per course, series and distinct average, with its rank, ties and award.
+
+    Series are told apart ignoring case and named by their smallest spelling in the cohort.
+    """
+    if list(policy.cohort) != ["course_id", "series"]:
+        raise ValueError("needs a policy with course and series cohorts")
+    results = results_from_totals(spelling_totals(scored_rows(grades, policy)), policy)
+    spelling = F.min(class_series(F.rtrim("class_code"))).alias("_spelling")
+    ranks = score_ranks(results, policy.cohort, "merit_units", measures=[spelling])
+    named = ranks.withColumn("_spelling", F.min("_spelling").over(Window.partitionBy(*policy.cohort)))
+    awarded = split_awards(named, pool_for_rank(policy.award_pools), policy.award_scale)
+    return awarded.withColumn("merit_average", units_to_double("merit_units", policy.average_scale))
+
+
 def cohort_tie_groups(grades: DataFrame, policy: RankingPolicy = DEFAULT_POLICY) -> DataFrame:
     """For each cohort and awarded rank: members, their average, each member's share and the total granted."""
-    if list(policy.cohort[:2]) != ["course_id", "series"]:
-        raise ValueError("cohort_tie_groups reports course and series cohorts")
-    results = results_from_totals(spelling_totals(scored_rows(grades, policy)), policy)
-    ranks = score_table(results, policy)
-    awarded = ranks.filter(F.col("merit_rank") <= len(policy.award_pools))
-    scale = policy.award_scale
+    awarded = _ranked_averages(grades, policy).filter(F.col("merit_rank") <= len(policy.award_pools))
     return awarded.select(
-        *policy.cohort,
+        "course_id",
+        F.col("_spelling").alias("series"),
         "merit_rank",
         F.col("ties").alias("members"),
-        (F.col("merit_units").cast("double") / F.lit(float(10**policy.average_scale))).alias("merit_average"),
+        "merit_average",
         "award_pct",
-        ((F.col("award_units") * F.col("ties")).cast("double") / F.lit(float(10**scale))).alias("award_total"),
+        units_to_double(F.col("award_units") * F.col("ties"), policy.award_scale).alias("award_total"),
         (F.col("ties") > 1).alias("shared"),
     )
 
 
+def award_cutoffs_by_cohort(grades: DataFrame, policy: RankingPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per course and series: the average that reached each of the first three ranks, and the least of them.
+
+    Only the table of distinct averages is pivoted; no student's row is joined or moved for it.
+    """
+    reached = {name: F.max(F.when(F.col("merit_rank") == rank, F.col("merit_average"))).alias(name)
+               for rank, name in enumerate(("first_average", "second_average", "third_average"), 1)}
+    cohorts = _ranked_averages(grades, policy).groupBy("course_id", F.col("_spelling").alias("series")).agg(*reached.values())
+    return cohorts.withColumn("cutoff", F.least(*reached))
+
+
 def eligible_grade_rows(grades: DataFrame, policy: RankingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Grade rows that count toward the merit average, each with the score it contributes."""
     rows = with_term_score(grades.filter(eligibility_condition(policy)), policy)

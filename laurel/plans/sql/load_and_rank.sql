@@ -84,7 +84,7 @@ rounded AS (
     SELECT *,
            sign(n) * ((2 * abs(n) + 1000 * d) // (2000 * d)) AS merit_units,
            sign(n) * ((2 * abs(n) + 100000 * d) // (200000 * d)) AS access_units,
-           upper(substr(class_code, 1, 1)) AS series
+           substr(class_key, 1, 1) AS series
     FROM results
 ),
 ranked AS (

@@ -10,24 +10,24 @@ WITH eligible AS (
     WHERE (semester = 1 AND subject_id NOT IN (441, 448, 2627, 3528))
        OR (semester = 2 AND subject_id NOT IN (441, 448))
 ),
+totals AS (
+    SELECT student_id, name_key, year, semester, class_key, course_id,
+           min(student_name) AS student_name, min(class_code) AS class_code,
+           count(*) AS subject_count, sum(credit_hours * score_micro) AS n, sum(credit_hours) AS hours
+    FROM eligible
+    GROUP BY ALL
+),
+-- A result divides by the hours that its enrolment has in the same semester.
 results AS (
-    SELECT e.student_id, e.name_key, e.year, e.semester, e.class_key, e.course_id,
-           min(e.student_name) AS student_name,
-           min(e.class_code) AS class_code,
-           count(*) AS subject_count,
-           sum(e.credit_hours * e.score_micro) AS n,
-           -- the enrolment's eligible hours in the row's own semester
-           (SELECT sum(h.credit_hours) FROM eligible h
-            WHERE h.student_id = e.student_id AND h.course_id = e.course_id AND h.year = e.year
-              AND h.class_key = e.class_key AND h.semester = e.semester) AS d
-    FROM eligible e
-    GROUP BY e.student_id, e.name_key, e.year, e.semester, e.class_key, e.course_id
+    SELECT *, sum(hours) OVER enrolment AS d
+    FROM totals
+    WINDOW enrolment AS (PARTITION BY student_id, course_id, year, class_key, semester)
 ),
 rounded AS (
     SELECT *,
            sign(n) * ((2 * abs(n) + 1000 * d) // (2000 * d)) AS merit_units,
            sign(n) * ((2 * abs(n) + 100000 * d) // (200000 * d)) AS access_units,
-           substr(class_code, 1, 1) AS series
+           substr(class_key, 1, 1) AS series
     FROM results
 ),
 ranked AS (

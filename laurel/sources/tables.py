@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TABLE_NAMES = (
-    "grades", "published_ranking", "sheet_files", "sheet_rows", "excluded_subjects", "award_pools",
+    "grades", "published_ranking", "sheet_files", "sheet_rows", "excluded_subjects", "award_pools", "term_calendar",
 )
 
 
@@ -43,30 +43,16 @@ def append_grades(df: DataFrame, table: str) -> None:
         df.write.mode("append").insertInto(table)
 
 
-def append_missing_grades(df: DataFrame, path: str) -> DataFrame:
-    """Appends the rows that the grades table in the folder `path` lacks, and returns the whole table.
-
-    A row is there already if one with its row_id and the same values is, so that an append which was interrupted or
-    is repeated ends with every row once. Equal grades with row_ids of their own are all kept.
-    """
-    spark = df.sparkSession
-    try:
-        stored = spark.read.schema(df.schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    else:
-        there = stored.select(F.col("row_id").alias("_id"), F.xxhash64(*df.columns).alias("_values")).distinct()
-        same = F.col("row_id").eqNullSafe(F.col("_id")) & (F.xxhash64(*df.columns) == F.col("_values"))
-        df = df.join(there, same, "left_anti")
-    append_grades(df, path)
-    return spark.read.schema(df.schema).parquet(path)
+def database_dir(spark: SparkSession, database: str) -> str:
+    """The folder of a catalog database."""
+    return spark.catalog.getDatabase(database).locationUri
 
 
 def create_tables(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Creates the database if absent, and (re)creates an empty `grades` table and an empty published `ranking` in it.
 
-    The ranking is a view over its last snapshot from the start, so that later rankings can be published to it.
+    Works from any state of the database, also one that an interrupted run left. The grades lie in a new folder, and the
+    ranking is a view over its last snapshot from the start, so that later rankings can be published to it.
     """
     from laurel.schema import GRADES_SCHEMA, RANKING_SCHEMA
     from laurel.sources.publish import publish
@@ -77,9 +63,10 @@ def create_tables(spark: SparkSession, database: str, location: str | None = Non
         if spark.catalog.tableExists(full):
             kind = "VIEW" if spark.catalog.getTable(full).tableType == "VIEW" else "TABLE"
             spark.sql(f"DROP {kind} {full}")
-    spark.catalog.createTable(f"{database}.grades", schema=GRADES_SCHEMA, source="parquet")
-    folder = os.path.join(spark.catalog.getDatabase(database).locationUri, "ranking_snapshots")
-    publish(spark.createDataFrame([], RANKING_SCHEMA), folder, f"{database}.ranking")
+    home = database_dir(spark, database)
+    folder = os.path.join(home, f"grades-{uuid.uuid4().hex}")
+    spark.catalog.createTable(f"{database}.grades", path=folder, schema=GRADES_SCHEMA, source="parquet")
+    publish(spark.createDataFrame([], RANKING_SCHEMA), os.path.join(home, "ranking_snapshots"), f"{database}.ranking")
 
 
 def add_column(spark: SparkSession, table: str, name: str, data_type: str) -> DataFrame:

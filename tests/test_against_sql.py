@@ -11,7 +11,7 @@ from conftest import data_dir
 from laurel import jobs
 from laurel.plans.sql import sql_statement, stated_jobs
 
-TABLES = ["grades", "published_ranking", "sheet_files", "sheet_rows", "excluded_subjects", "award_pools"]
+TABLES = ["grades", "published_ranking", "sheet_files", "sheet_rows", "excluded_subjects", "award_pools", "term_calendar"]
 # Jobs whose stand-in input is prepared outside the library are checked elsewhere.
 LIBRARY_JOBS = [name for name in stated_jobs() if hasattr(jobs, name)]
 

@@ -63,6 +63,9 @@ def test_database_export_round_trip(spark):
     jdbc.write_jdbc(grades, url, "GRADES_EXPORT", user="app", password="secret", driver=driver)
     back = jdbc.read_jdbc(spark, url, "GRADES_EXPORT", user="app", password="secret", driver=driver)
     assert sorted(map(tuple, back.select(grades.columns).collect())) == sorted(map(tuple, grades.collect()))
+    split = jdbc.read_jdbc(spark, url, "GRADES_EXPORT", user="app", password="secret", driver=driver, split_on="row_id", partitions=2)
+    assert sorted(map(tuple, split.select(grades.columns).collect())) == sorted(map(tuple, grades.collect()))
+    assert max(split.groupBy(F.spark_partition_id()).count().toPandas()["count"]) == 1
 
 
 def test_row_ids_follow_the_column_order_without_gaps(spark):

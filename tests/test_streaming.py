@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from laurel.plans import loading, merit
 from laurel.schema import RANKING_COLUMNS
-from laurel.sources.tables import read_table
+from laurel.sources import store
+from laurel.sources.tables import read_table, table_path
 from laurel.streaming import ranking as stream_ranking
 from laurel.streaming import uploads as stream_uploads
 
@@ -32,20 +33,22 @@ def test_stream_load_equals_batch_load_across_restarts(spark, scratch):
     tables = data_dir("sf0.001")
     files = read_table(spark, tables, "sheet_files")
     rows = read_table(spark, tables, "sheet_rows")
+    sheet_rows, grades = table_path(tables, "sheet_rows"), table_path(tables, "grades")
     landing = f"{scratch}/landing"
     out = f"{scratch}/out"
     first_half = files.orderBy("uploaded_at").limit(90)
     split_into_files(first_half, landing, 3, "uploaded_at")
-    stream_uploads.stream_load_grade_sheets(spark, landing, rows, out, files_per_batch=1).awaitTermination()
+    stream_uploads.stream_load_grade_sheets(spark, landing, sheet_rows, out, grades, files_per_batch=1).awaitTermination()
     rest = files.join(first_half.select("file_id"), "file_id", "left_anti")
     split_into_files(rest, landing, 2, "uploaded_at")
     # A new run with the same checkpoint resumes after the committed batches.
-    stream_uploads.stream_load_grade_sheets(spark, landing, rows, out, files_per_batch=1).awaitTermination()
-    streamed = stream_uploads.loaded_rows(spark, out)
+    stream_uploads.stream_load_grade_sheets(spark, landing, sheet_rows, out, grades, files_per_batch=1).awaitTermination()
+    streamed = store.loaded_rows(spark, out)
     batch = loading.load_grade_sheets(files, rows, None)
     columns = [c for c in batch.columns if c != "row_id"]
     assert sorted_rows(streamed, columns) == sorted_rows(batch, columns)
     assert streamed.select("row_id").distinct().count() == streamed.count()
+    assert store.stored_grades(spark, out).count() == read_table(spark, tables, "grades").count() + streamed.count()
     quarantined = stream_uploads.quarantined_uploads(spark, out)
     rejected = loading.rejected_uploads(files, rows)
     assert sorted_rows(quarantined, ["file_id", "reason"]) == sorted_rows(rejected, ["file_id", "reason"])
@@ -57,7 +60,7 @@ def test_upload_volume_stream_equals_counts_over_whole_tables(spark, scratch):
     rows = read_table(spark, tables, "sheet_rows")
     landing = f"{scratch}/landing"
     split_into_files(files, landing, 4, "uploaded_at")
-    stream_uploads.stream_upload_volume(spark, landing, rows, f"{scratch}/vol", view="volume_test",
+    stream_uploads.stream_upload_volume(spark, landing, table_path(tables, "sheet_rows"), f"{scratch}/vol", view="volume_test",
                                         files_per_batch=1).awaitTermination()
     batch = stream_uploads.upload_volume(files, rows)
     assert sorted_rows(spark.table("volume_test"), batch.columns) == sorted_rows(batch, batch.columns)
@@ -95,3 +98,18 @@ def test_stream_ranking_refresh_resumes_after_a_stop(spark, scratch):
     assert sorted_rows(spark.table("resume_rank_test"), RANKING_COLUMNS) == sorted_rows(
         merit.merit_ranking(grades), RANKING_COLUMNS
     )
+
+
+def test_streams_load_old_files_and_rows_that_come_later(spark, scratch):
+    from sheets import cells, tables, upload
+
+    landing, sheet_rows, out = f"{scratch}/landing", f"{scratch}/sheet_rows", f"{scratch}/out"
+    for day, file_id in enumerate((2, 1), 1):
+        files, rows = tables(spark, [upload(file_id, [cells(student_id=str(file_id))])])
+        rows.write.mode("append").parquet(sheet_rows)
+        files.coalesce(1).write.mode("append").parquet(landing)
+        for name in os.listdir(landing):
+            if day == 2 and name.endswith(".parquet") and spark.read.parquet(f"{landing}/{name}").first().file_id == 1:
+                os.utime(f"{landing}/{name}", (10**9, 10**9))  # years before the file that was loaded first
+        stream_uploads.stream_load_grade_sheets(spark, landing, sheet_rows, out).awaitTermination()
+        assert store.loaded_rows(spark, out).count() == day
