@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from laurel.llm.storage import partitions, row_key, stored
 from laurel.llm.windows import (
-    BUCKETS_PER_PARTITION, SLICE, common_grams, eights, equal_ranges, gather, in_parts, pack, unpack, window_runs,
+    BUCKETS_PER_PARTITION, SLICE, common_grams, eights, equal_ranges, gather, gram_counts, in_parts, pack, unpack, window_runs,
 )
 from laurel.llm.words import covered, encode_distinct, mix, ranges, slices, spans, text_bytes, whole_grams
 
@@ -169,7 +169,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH) -> DataF
         grams = byte_grams(text_bytes(column)[0])
         return grams[grams < _LOW]
 
-    common = common_grams(texts, low_grams)
+    common = common_grams(gram_counts(texts, low_grams))
     buckets = partitions(documents.sparkSession) * BUCKETS_PER_PARTITION
     # A null doc_id travels as 0: the key tells its row apart from others.
     runs = texts.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "key", "text").mapInArrow(

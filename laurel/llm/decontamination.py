@@ -7,6 +7,7 @@ the words and bytes of the original text.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -18,31 +19,55 @@ from pyspark.sql import functions as F
 
 from laurel.llm.storage import folded, stored, unfolded
 from laurel.llm.windows import SLICE
-from laurel.llm.words import byte_set, covered, slices, split_words
+from laurel.llm.words import Words, byte_set, covered, slices, split_words
 
 WINDOW = 10
-BLOCK_BYTES = 16 << 20  # test texts in one automaton; more are scanned for in further passes
+BLOCK_BYTES = 2 << 20  # test texts in one automaton, which takes about 80 times that; more are scanned for in further passes
 _NO_WORD = byte_set((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
+_OTHER = 1  # the letter of words that no test text has
 
 
-def item_windows(items: list[tuple[str, str]], size: int) -> dict[str, set[str]]:
-    """Of each window of the (item id, text) pairs the ids of its items."""
-    found: dict[str, set[str]] = defaultdict(set)
-    words = split_words(pa.array([text for _, text in items], pa.string()), _NO_WORD, lower=True)
-    distinct = words.distinct.cast(pa.large_string()).to_pylist()
-    for (item, _), a, b in zip(items, words.first[:-1], words.first[1:], strict=True):
-        own = [distinct[c] for c in words.codes[a:b]]
-        for at in range(max(1, len(own) - size + 1)) if own else ():
-            found[f" {' '.join(own[at : at + size])} "].add(item)
-    return found
+class Matcher:
+    """An automaton over the windows of (item id, text) pairs, in which every distinct word is one letter."""
 
+    def __init__(self, items: list[tuple[str, str]], size: int):
+        words = split_words(pa.array([text for _, text in items], pa.string()), _NO_WORD, lower=True)
+        letters = np.arange(_OTHER + 1, _OTHER + 1 + len(words.distinct))
+        letters[letters >= 0xD800] += 0x800  # these code points are no letters
+        self.letters = dict(zip(words.distinct.to_pylist(), letters.tolist()))
+        found: dict[str, set[str]] = defaultdict(set)
+        text = _as_text(letters[words.codes])
+        for (item, _), a, b in zip(items, words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
+            for at in range(a, max(a + 1, b - size + 1) if b > a else a):
+                found[text[at : min(b, at + size)]].add(item)
+        self.automaton = ahocorasick.Automaton()
+        for window, ids in found.items():
+            self.automaton.add_word(window, (len(window), sorted(ids)))
+        self.automaton.make_automaton()
 
-def build_automaton(windows: dict[str, set[str]]) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for window, items in windows.items():
-        automaton.add_word(window, (window.count(" ") - 1, sorted(items)))
-    automaton.make_automaton()
-    return automaton
+    def read(self, words: Words) -> str:
+        """Texts as one letter per word."""
+        known = np.fromiter((self.letters.get(w, _OTHER) for w in words.distinct.to_pylist()), np.int64, len(words.distinct))
+        return _as_text(known[words.codes])
+
+    def find(self, text: str) -> list[tuple[int, tuple[int, list[str]]]]:
+        """The last word of each window found, its length and items."""
+        return list(self.automaton.iter(text)) if len(self.automaton) else []
+
+
+def _as_text(letters: np.ndarray) -> str:
+    return letters.astype("<u4").tobytes().decode("utf-32-le")
+
+
+_built: dict[str, Matcher] = {}
+
+
+def _matcher(key: str, items: list[tuple[str, str]], size: int) -> Matcher:
+    """The matcher of a block of test texts, built once in each worker process, which keeps the last one only."""
+    if key not in _built:
+        _built.clear()
+        _built[key] = Matcher(items, size)
+    return _built[key]
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -65,33 +90,29 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW
         if block:
             found = stored(found, "benchmark-passages")
         chosen = tests.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block) if blocks > 1 else tests
-        windows = item_windows([(r.item, r.text) for r in chosen.toLocalIterator()], size)
-        found = found.mapInArrow(_scanner(windows, names), found.schema)
+        found = found.mapInArrow(_scanner([(r.item, r.text) for r in chosen.toLocalIterator()], size, names), found.schema)
     return found.drop("_words")
 
 
-def _scanner(windows: dict[str, set[str]], names: list[str]):
-    """Scans batches of documents and adds what it finds to what earlier passes found."""
+def _scanner(tests: list[tuple[str, str]], size: int, names: list[str]):
+    """Scans batches of documents for the windows of the test texts and adds what it finds to what earlier passes found."""
+    key = uuid.uuid4().hex
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = build_automaton(windows) if windows else None
+        matcher = _matcher(key, tests, size)
         for batch in slices(batches, size=SLICE):
             words = split_words(batch.column("text"), _NO_WORD, lower=True)
-            distinct = words.distinct.cast(pa.large_string()).to_pylist()
-            lengths = np.fromiter(map(len, distinct), np.int64, len(distinct)) + 1
-            of, codes = distinct.__getitem__, words.codes.tolist()
+            text = matcher.read(words)
             hit_words, items, hits = batch.column("_words").to_pylist(), batch.column("items").to_pylist(), []
             for row, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)):
                 own, ids = hit_words[row] or [], set(items[row] or ())
-                if automaton and b > a:
-                    matches = list(automaton.iter(f" {' '.join(map(of, codes[a:b]))} "))
-                    if matches:
-                        ends = np.searchsorted(np.cumsum(lengths[words.codes[a:b]]), [end for end, _ in matches]) + 1
-                        starts = ends - [n for _, (n, _) in matches]
-                        mask = covered(starts, ends, b - a)
-                        mask[own] = True
-                        own = np.flatnonzero(mask).tolist()
-                        ids.update(*(found for _, (_, found) in matches))
+                matches = matcher.find(text[a:b])
+                if matches:
+                    ends = np.array([end + 1 for end, _ in matches])
+                    mask = covered(ends - [n for _, (n, _) in matches], ends, b - a)
+                    mask[own] = True
+                    own = np.flatnonzero(mask).tolist()
+                    ids.update(*(found for _, (_, found) in matches))
                 hit_words[row], items[row] = own, sorted(ids)
                 at = np.array(own, np.int64) + a
                 new = np.flatnonzero(np.diff(at, prepend=-2) != 1)

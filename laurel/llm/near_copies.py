@@ -22,16 +22,15 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laurel.llm.storage import partitions, row_key, stored
-from laurel.llm.windows import BUCKETS_PER_PARTITION, SLICE, common_grams
+from laurel.llm.windows import BUCKETS_PER_PARTITION, SLICE, common_grams, gram_counts, list_length
 from laurel.llm.words import RangeHashes, mix, ranges, return_memory, slices, space_words
 
 SHINGLE = 5
 SIMILARITY = (75, 100)
-LIST_COST = 16  # sets that scanning one list is taken to meet
 CHUNK = 4096  # members of a block that are compared at once
 _SIZE_BITS = np.uint64(8)
 _PAIR = np.dtype([("a", "<u8"), ("b", "<u8")])
@@ -57,8 +56,9 @@ def _prefix(size: int) -> int:
 
 
 @cache
-def size_boundary(list_cost: int = LIST_COST) -> int:
-    """The largest size at which enumerating subsets is cheaper than scanning lists."""
+def size_boundary(list_cost: int) -> int:
+    """The largest size at which enumerating subsets is cheaper than scanning lists, each of which costs as much as
+    `list_cost` subsets."""
     size = 1
     while sum(comb(size + 1, n) for n in _subset_sizes(size + 1, size + 1)) <= _prefix(size + 1) * list_cost:
         size += 1
@@ -294,19 +294,50 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = after
 
 
+def _chunk(chunks: str = "chunks") -> Column:
+    return F.pmod(F.xxhash64("class"), F.col(chunks))
+
+
+def _meet_first_chunk() -> Column:
+    """The parts of a block in which a set is first compared: those of the first chunk meet every chunk."""
+    return F.when(_chunk() == 0, F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).otherwise(F.array(_chunk()))
+
+
+def _meet_the_rest(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Where the sets of large blocks are compared once more: (class, pivot, chunks).
+
+    Most sets of a large block are linked through its first chunk already. Sets outside the block's largest connected
+    part, the rest, meet all others. So a large group of near copies is sent about once, however large it is.
+    """
+    found = members.join(roots, F.col("class") == F.col("node"), "left").select("class", "pivot", "chunks", F.coalesce("root", "class").alias("root"))
+    found = stored(found, "large-blocks")
+    parts = found.groupBy("pivot", "root").agg(F.count("*").alias("size"))
+    largest = parts.groupBy("pivot").agg(
+        F.max(F.struct("size", "root"))["root"].alias("largest"), F.ceil((F.sum("size") - F.max("size")) / CHUNK).alias("rests")
+    )
+    found = found.join(largest.filter("rests > 0"), "pivot")
+    every = lambda chunks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(chunks) - 1))
+    as_any = found.withColumn("rest", every("rests")).withColumn("chunk", _chunk())
+    as_rest = found.filter("root != largest").withColumn("rest", _chunk("rests")).withColumn("chunk", every("chunks"))
+    both = as_any.select("class", "pivot", "chunks", "rest", "chunk").unionByName(as_rest.select("class", "pivot", "chunks", "rest", "chunk"))
+    return both.select("class", "pivot", (F.col("rest") * F.col("chunks") + F.col("chunk")).alias("chunks")).distinct()
+
+
 def _rooted(documents: DataFrame) -> DataFrame:
     """doc_id, key (of its text), n_shingles and root, which linked texts share, of every row."""
     spark = documents.sparkSession
-    buckets, boundary = partitions(spark) * BUCKETS_PER_PARTITION, size_boundary()
+    buckets = partitions(spark) * BUCKETS_PER_PARTITION
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("key"), "text")
 
     def places(column: pa.Array) -> np.ndarray:
         return shingle_sets(column)[0]
 
-    common = common_grams(texts, places)
+    counts = gram_counts(texts, places)
+    # A list costs its own entry and those that scanning it meets.
+    common, boundary = common_grams(counts), size_boundary(1 + round(list_length(counts)))
     entries = texts.select("text").mapInArrow(_post(common, buckets, boundary), "bucket int, pairs binary")
-    # Few of the entries lead to a block, so they go to a quarter of the partitions, in rows of some size.
-    around = entries.groupBy("bucket").applyInArrow(_gather_around_pivots(max(1, buckets // BUCKETS_PER_PARTITION // 4)), "bucket int, pairs binary")
+    # Few of the entries lead to a block, so they go on in fewer, larger rows.
+    around = entries.groupBy("bucket").applyInArrow(_gather_around_pivots(buckets // BUCKETS_PER_PARTITION), "bucket int, pairs binary")
     members = stored(around.groupBy("bucket").applyInArrow(_choose_blocks, "class long, pivot long"), "blocks")
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -317,18 +348,8 @@ def _rooted(documents: DataFrame) -> DataFrame:
 
     classes = stored(texts.mapInArrow(identify, "doc_id long, key long, class long, n_shingles long"), "shingle-sets")
 
-    # Each class is represented by one row's text; it goes to all chunk pairs of its blocks.
-    size = F.count("*")
-    chunks = members.groupBy("pivot").agg(F.ceil(size / CHUNK).alias("chunks"), size.alias("size")).filter("size > 1")
-    own = F.pmod(F.xxhash64("class"), F.col("chunks"))
-    pair = lambda other: F.least(own, other) * F.col("chunks") + F.greatest(own, other)
-    placed = members.join(chunks, "pivot").select(
-        "class", "pivot", F.explode(F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), pair)).alias("chunks")
-    )
-    blocks = placed.groupBy("class").agg(F.collect_list(F.struct("pivot", "chunks")).alias("blocks"))
+    # Each class is represented by one row's text.
     chosen = classes.groupBy("class").agg(F.min(F.struct(F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("key").alias("_key"))).alias("row"))
-    wanted = blocks.join(chosen, "class").select("class", "blocks", "row.*")
-    found = texts.join(wanted, (F.coalesce("doc_id", F.lit(0)) == F.col("_id")) & (F.col("key") == F.col("_key")))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=SLICE):
@@ -343,9 +364,23 @@ def _rooted(documents: DataFrame) -> DataFrame:
                 names=["bucket", "pivot", "chunks", "class", "shingles"],
             )
 
-    sent = found.select("text", "class", "blocks").mapInArrow(send, "bucket int, pivot long, chunks long, class long, shingles binary")
-    links = stored(sent.groupBy("bucket").applyInArrow(_compare_blocks, "a long, b long"), "near-copy-links")
+    def compare(placed: DataFrame) -> DataFrame:
+        """Links between the sets that are in the same part of a block: (class, pivot, chunks)."""
+        blocks = placed.groupBy("class").agg(F.collect_list(F.struct("pivot", "chunks")).alias("blocks"))
+        wanted = blocks.join(chosen, "class").select("class", "blocks", "row.*")
+        found = texts.join(wanted, (F.coalesce("doc_id", F.lit(0)) == F.col("_id")) & (F.col("key") == F.col("_key")))
+        sent = found.select("text", "class", "blocks").mapInArrow(send, "bucket int, pivot long, chunks long, class long, shingles binary")
+        return stored(sent.groupBy("bucket").applyInArrow(_compare_blocks, "a long, b long"), "near-copy-links")
+
+    size = F.count("*")
+    blocks = stored(members.groupBy("pivot").agg(F.ceil(size / CHUNK).alias("chunks"), size.alias("size")).filter("size > 1"), "block-sizes")
+    placed = members.join(blocks, "pivot")
+    links = compare(placed.select("class", "pivot", F.explode(_meet_first_chunk()).alias("chunks")))
     roots = connected_components(links)
+    wide = blocks.filter("chunks > 1")
+    if not wide.isEmpty():
+        rest = _meet_the_rest(members.join(wide, "pivot"), roots)
+        roots = connected_components(compare(rest).unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     return classes.join(roots, classes["class"] == roots.node, "left").select(
         "doc_id", "key", "n_shingles", F.coalesce("root", "class").alias("root")
     )

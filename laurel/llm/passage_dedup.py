@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from laurel.llm.storage import partitions, stored
 from laurel.llm.windows import (
-    BUCKETS_PER_PARTITION, SLICE, common_grams, eights, equal_ranges, gather, pack, unpack, window_runs,
+    BUCKETS_PER_PARTITION, SLICE, common_grams, eights, equal_ranges, gather, gram_counts, pack, unpack, window_runs,
 )
 from laurel.llm.words import (
     RangeHashes, covered, encode_distinct, flat_strings, mix, ranges, slices, space_words, spans, whole_grams, word_gram_hashes,
@@ -123,7 +123,7 @@ def remove_repeated_passages(documents: DataFrame, size: int = WINDOW) -> DataFr
         grams = word_gram_hashes(words, RangeHashes(words.data), GRAM)
         return grams[grams < _LOW]
 
-    common = common_grams(texts, low_grams)
+    common = common_grams(gram_counts(texts, low_grams))
     buckets = partitions(documents.sparkSession) * BUCKETS_PER_PARTITION * 2  # runs of short windows take more room
     runs = texts.mapInArrow(_send_runs(common, buckets, size), "bucket int, packed binary, id long, repeats binary")
     repeats = stored(runs.groupBy("bucket").applyInArrow(_find_repeats(size), "id long, repeats binary"), "repeated-windows")

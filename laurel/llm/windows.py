@@ -18,12 +18,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laurel.llm.storage import stored
 from laurel.llm.words import ranges, slices, text_bytes, whole_grams
 
 SLICE = 4 << 20  # bytes of text whose windows are worked on at once
 BUCKETS_PER_PARTITION = 8
 _PART = 1 << 15
-COMMON = 50_000  # grams with more than this fraction of all places may be common; twice as many are kept at most
+ALL = -1  # stands for all grams together
+SAMPLE = 4096  # one in so many grams is always counted
+COMMON = 50_000  # a gram is common if it has more than one in so many places
 
 
 class Runs(NamedTuple):
@@ -79,12 +82,12 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return in_parts(least, values, width)
 
 
-def common_grams(texts: DataFrame, grams_of: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
-    """The grams that hold more than one in `COMMON` of all places, sorted.
+def gram_counts(texts: DataFrame, grams_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """How many places some grams have in the corpus: (gram, times). The gram `ALL` has all places.
 
-    Each slice of the corpus reports the grams with more than half that share of its own places. A gram with the
-    share in the whole corpus has at least half of its places in such slices, and no slice reports more than twice
-    `COMMON` grams. Only the most frequent ones are fetched, as many at most.
+    Grams of a fixed random sample are counted exactly. Of the others, each slice of the corpus reports those with more
+    than half of one in `COMMON` of its own places. A gram with twice the share in the whole corpus has more than half
+    of its places in such slices.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,14 +95,26 @@ def common_grams(texts: DataFrame, grams_of: Callable[[pa.Array], np.ndarray]) -
             found = np.sort(_order(grams_of(batch.column("text"))))
             new = np.flatnonzero(np.diff(found, prepend=np.uint64(1 << 40)))
             times = np.diff(np.append(new, len(found)))
-            many = times > max(2, len(found) // (2 * COMMON))
+            told = (times > max(2, len(found) // (2 * COMMON))) | (found[new] % np.uint64(SAMPLE) == 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found[new[many]].astype(np.int64)), pa.array(times[many].astype(np.int64))], names=["gram", "times"]
+                [pa.array(np.append(found[new[told]].astype(np.int64), ALL)), pa.array(np.append(times[told], len(found)).astype(np.int64))],
+                names=["gram", "times"],
             )
 
-    reported = texts.select("text").mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
-    top = reported.orderBy(F.desc("times"), "gram").limit(2 * COMMON).select("gram").toPandas()
-    return np.sort(top.gram.to_numpy(np.uint64))
+    reported = texts.select("text").mapInArrow(count, "gram long, times long")
+    return stored(reported.groupBy("gram").agg(F.sum("times").alias("times")), "gram-counts")
+
+
+def common_grams(counts: DataFrame) -> np.ndarray:
+    """The grams that are known to hold more than one in `COMMON` of all places, sorted; so there are fewer than that."""
+    places = counts.filter(F.col("gram") == ALL).agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
+    common = counts.filter((F.col("gram") != ALL) & (F.col("times") * COMMON > places)).select("gram").toPandas()
+    return np.sort(common.gram.to_numpy(np.uint64))
+
+
+def list_length(counts: DataFrame) -> float:
+    """The mean number of places of a gram."""
+    return counts.filter((F.col("gram") != ALL) & (F.col("gram") % SAMPLE == 0)).agg(F.avg("times")).first()[0] or 1.0
 
 
 def gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:

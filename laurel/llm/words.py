@@ -158,28 +158,46 @@ def space_words(texts: pa.Array, lower: bool = False) -> Spaced:
 
 
 class RangeHashes:
-    """64-bit hashes of any byte ranges of a buffer; equal bytes have equal hashes in any buffer."""
+    """62-bit hashes of any byte ranges of a buffer; equal bytes have equal hashes in any buffer.
 
-    _base = 0x9E3779B97F4A7C15
-    _values = np.zeros(0, np.uint64)
-    _powers = np.zeros(0, np.uint64)
-    _inverses = np.zeros(0, np.uint64)
+    Each half is a polynomial of the bytes modulo a prime. (Modulo a power of two, some regular texts would collide
+    whatever the base.)
+    """
+
+    _halves = ((0x7FFFFFFF, 0x2545F491), (0x7FFFFFED, 0x4F6CDD1D))  # prime, base
+    _powers: list[np.ndarray] = []  # of each half's base, then of its inverse
+    _short = 1 << 23  # so many terms of at most 2^8 * 2^31 add up to less than 2^63
 
     def __init__(self, data: np.ndarray):
-        if len(self._powers) <= len(data):
+        if not self._powers or len(self._powers[0]) <= len(data):
             size = len(data) + len(data) // 8 + 1
-            for name, base in (("_powers", self._base), ("_inverses", pow(self._base, -1, 1 << 64))):
-                factors = np.full(size, base, np.uint64)
-                factors[0] = 1
-                setattr(RangeHashes, name, np.cumprod(factors, dtype=np.uint64))
-            RangeHashes._values = mix(np.arange(1, 257, dtype=np.uint64))
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        terms = self._values[data]
-        terms *= self._powers[: len(data)]
-        np.cumsum(terms, out=self.sums[1:])
+            RangeHashes._powers = [_powers(base, prime, size) for prime, b in self._halves for base in (b, pow(b, -1, prime))]
+        self.sums = []
+        for half, (prime, _) in enumerate(self._halves):
+            terms = self._powers[2 * half][: len(data)] * (data.astype(np.uint64) + np.uint64(1))
+            if len(data) > self._short:
+                terms %= np.uint64(prime)
+            sums = np.zeros(len(data) + 1, np.uint32)
+            np.cumsum(terms, out=terms)
+            terms %= np.uint64(prime)
+            sums[1:] = terms
+            self.sums.append(sums)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self.sums[ends] - self.sums[starts]) * self._inverses[starts])
+        found = np.zeros(len(starts), np.uint64)
+        for half, (prime, _) in enumerate(self._halves):
+            sums, inverses = self.sums[half], self._powers[2 * half + 1]
+            part = sums[ends].astype(np.uint64) + np.uint64(prime) - sums[starts]
+            found = (found << np.uint64(31)) | part % np.uint64(prime) * inverses[starts] % np.uint64(prime)
+        return mix(found)
+
+
+def _powers(base: int, prime: int, size: int) -> np.ndarray:
+    """The powers of `base` modulo `prime`, from the zeroth on."""
+    powers = np.ones(1, np.uint64)
+    while len(powers) < size:
+        powers = np.concatenate([powers, powers * np.uint64(pow(base, len(powers), prime)) % np.uint64(prime)])
+    return powers[:size].astype(np.uint32)
 
 
 def word_gram_hashes(words: Spaced, hashes: RangeHashes, size: int) -> np.ndarray:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from laurel.llm import near_copies
 from laurel.llm.byte_dedup import remove_repeated_strings
@@ -120,3 +121,30 @@ def test_one_of_each_group_stays_with_its_columns(spark):
 @pytest.mark.parametrize("operator", [remove_repeated_passages, remove_repeated_strings, near_copy_groups, keep_one_of_each_group])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_regular_words_are_told_apart(spark):
+    # These two words have equal polynomial hashes modulo 2^64, whatever the base.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = one.translate({ord("a"): "b", ord("b"): "a"})
+    texts = spark.createDataFrame([(1, f"one two {one} three four"), (2, f"one two {other} three four")], SCHEMA)
+    assert {r.component_id for r in near_copy_groups(texts).collect()} == {1, 2}
+    before = "a b c d e f g h i j k l "
+    texts = spark.createDataFrame([(1, before + one), (2, before + other), (3, before + one)], SCHEMA)
+    assert {r.doc_id: r.n_removed for r in remove_repeated_passages(texts).collect()} == {1: 0, 2: 0, 3: 13}
+
+
+def test_sets_of_a_large_block_are_sent_about_once(spark):
+    sent = {}
+    for size in (400, 800):
+        members = spark.range(size).selectExpr("id AS class", "1L AS pivot", f"ceil({size} / 20) AS chunks")
+        first = members.select("class", "pivot", F.explode(near_copies._meet_first_chunk()).alias("chunks"))
+        roots = members.filter("class > 0").selectExpr("class AS node", "if(class < 5, class, 0L) AS root")
+        monkey = near_copies.CHUNK
+        near_copies.CHUNK = 20
+        rest = near_copies._meet_the_rest(members, roots).collect()
+        near_copies.CHUNK = monkey
+        sent[size] = first.count() + len(rest)
+        parts = {c: {r.chunks for r in rest if r["class"] == c} for c in range(size)}
+        assert all(parts[a] & parts[b] for a in range(1, 5) for b in range(size))
+    assert sent[800] < 2.2 * sent[400] < 2.2 * 3 * 400

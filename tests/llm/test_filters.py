@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
 
+import numpy as np
+
 from laurel.llm import decontamination, personal_data, quality, toxicity
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -156,3 +159,35 @@ def test_benchmark_passages(spark, monkeypatch):
 def test_digits_count_wherever_they_stand_in_a_word():
     assert "digits 8" in personal_data.word_shape("x" * 100 + "0123456789")
     assert personal_data.word_shape("x" * 100 + "7") == personal_data.word_shape("x7")
+
+
+def test_best_labels_are_those_of_all_sequences():
+    field = personal_data.trained(tuple(personal_data.LABELLED_LINES))
+    chance, size = np.random.default_rng(5), len(personal_data.KINDS) + 1
+    lengths = np.array([1, 4, 2, 3, 4, 1])
+    starts = np.cumsum(lengths) - lengths
+    scores = chance.normal(scale=4, size=(lengths.sum(), size))
+    found = field.best_labels(scores, starts, lengths)
+
+    def worth(labels, own):
+        path = [0, *labels, 0]
+        return sum(field.steps[a, b] for a, b in zip(path, path[1:])) + sum(own[t, label] for t, label in enumerate(labels))
+
+    for start, length in zip(starts, lengths):
+        own = scores[start : start + length]
+        best = max(itertools.product(range(size), repeat=int(length)), key=lambda labels: worth(labels, own))
+        assert tuple(found[start : start + length]) == best
+
+
+def test_a_long_text_with_many_finds(spark):
+    line = "é call (303) 555-0166 or pay 4111 1111 1111 1112 with 4111111111111111 by jo@example.com\n"
+    text = line * 5000
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert len(row.pattern_spans) == 10_000
+    found = {(s.kind, text[s.start : s.end]) for s in row.spans}
+    assert found == {("phone", "(303) 555-0166"), ("card", "4111111111111111"), ("email", "jo@example.com")}
+    assert len(row.spans) == 15_000
+
+
+def test_no_documents_with_personal_data(spark):
+    assert personal_data.mask_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
