@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from laurel.llm.storage import stored
 from laurel.llm.words import ranges, slices, text_bytes, whole_grams
 
-SLICE = 4 << 20  # bytes of text whose windows are worked on at once
+SLICE = 2 << 20  # bytes of text whose windows are worked on at once
 BUCKETS_PER_PARTITION = 8
 _PART = 1 << 15
 ALL = -1  # stands for all grams together
