@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from laurel.llm import byte_bpe, decontamination, near_copies, personal_data, toxicity
 from laurel.llm.queries import BYTE_RANKS, tokenizer_file
-from laurel.llm.storage import stored
+from laurel.llm.storage import stored, write_table
+from laurel.session import passing_tables, scratch_path
 from laurel.sources.tables import read_table
 
 
@@ -51,8 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; each result is written and read back by the next stage."""
+    """All stages over the documents of a folder; each result is written and read back by the next stage.
+
+    Only the last result stays; what the stages wrote on the way is removed at the end.
+    """
+    result = scratch_path(spark, "corpus")
     docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
-    return docs
+    with passing_tables(spark):
+        for name, stage in STAGES[:-1]:
+            docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        write_table(STAGES[-1][1](spark, docs, tables_dir), result)
+    return spark.read.parquet(result)
