@@ -87,12 +87,6 @@ def _rows_where(condition):
     return F.when(condition, F.col("n")).otherwise(F.lit(0))
 
 
-def _prevailing(counts: DataFrame, key: str, value: str) -> DataFrame:
-    """Per key, the value on the most rows, ties to the smallest; `counts` has (key, value, n)."""
-    best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col(value).alias("v")))
-    return counts.groupBy(key).agg(best.getField("v").alias(value))
-
-
 def course_catalog(grades: DataFrame) -> DataFrame:
     """Courses of grades: prevailing name, number of exact spellings, rows and distinct students."""
     names = grades.groupBy("course_id", "course_name").agg(F.count(F.lit(1)).alias("n"))
@@ -109,22 +103,24 @@ def course_catalog(grades: DataFrame) -> DataFrame:
 
 
 def subject_catalog(grades: DataFrame) -> DataFrame:
-    """Subjects of grades: prevailing name and credit hours, rows, and the number of courses teaching it."""
-    names = grades.groupBy("subject_id", "subject_name").agg(F.count(F.lit(1)).alias("n"))
-    hours = grades.groupBy("subject_id", "credit_hours").agg(F.count(F.lit(1)).alias("n"))
-    summary = names.groupBy("subject_id").agg(
-        F.sum("n").alias("rows"),
-        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("subject_name").alias("v"))).getField("v").alias(
-            "subject_name"
-        ),
+    """Subjects of grades: prevailing name and credit hours, rows, and the number of courses teaching it.
+
+    One scan counts the distinct combinations; each then counts once for its name, its hours and its course.
+    """
+    combined = grades.groupBy("subject_id", "subject_name", "credit_hours", "course_id").agg(F.count(F.lit(1)).alias("n"))
+    fact = lambda name, text, number: F.struct(
+        F.lit(name).alias("fact"), text.cast("string").alias("text"), number.cast("int").alias("number")
     )
-    courses = grades.select("subject_id", "course_id").distinct().groupBy("subject_id").agg(
-        F.count(F.lit(1)).alias("courses")
+    nothing = F.lit(None)
+    facts = F.array(
+        fact("name", F.col("subject_name"), nothing), fact("hours", nothing, F.col("credit_hours")), fact("course", nothing, F.col("course_id"))
     )
-    return (
-        summary.join(_prevailing(hours, "subject_id", "credit_hours"), "subject_id")
-        .join(courses, "subject_id")
-        .select("subject_id", "subject_name", "credit_hours", "rows", "courses")
+    counts = combined.select("subject_id", "n", F.explode(facts).alias("_")).groupBy("subject_id", "_").agg(F.sum("n").alias("n"))
+    of = lambda fact, value: F.when(F.col("_.fact") == fact, value)
+    most = lambda fact, value: F.min(of(fact, F.struct(-F.col("n"), F.col(value).alias("value"))))["value"]
+    return counts.groupBy("subject_id").agg(
+        most("name", "_.text").alias("subject_name"), most("hours", "_.number").alias("credit_hours"),
+        F.sum(of("name", F.col("n"))).alias("rows"), F.count(of("course", F.lit(1))).alias("courses"),
     )
 
 

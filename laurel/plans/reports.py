@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laurel.functions.columns import class_series, text_key
-from laurel.operators.ranking import attach_ranks, pool_for_rank, score_ranks
+from laurel.operators.ranking import attach_ranks, pool_for_rank
 from laurel.policy import DEFAULT_POLICY, RankingPolicy
 from laurel.functions.columns import round_ratio_units, units_to_double
 
@@ -148,15 +148,18 @@ def ranking_integrity_check(ranking: DataFrame, policy: RankingPolicy = DEFAULT_
 
     rank_ok: the stored rank equals the dense rank of the stored average in its cohort. award_ok: the award
     equals the rank's pool split among the cohort rows holding that stored rank. access_ok: the access score
-    is not left inside the lifted band. Ranks come from distinct averages per cohort and tie counts from
-    (cohort, rank) groups, both small tables joined back, so no task sorts a whole cohort.
+    is not left inside the lifted band. Ranks and tie counts come from one small table of the distinct averages and ranks
+    of each cohort, joined back once, so no task sorts a whole cohort.
     """
     cohort = ["course_id", "series"]
     rows = ranking.withColumn("series", class_series("class_code"))
-    expected = score_ranks(rows, cohort, "merit_average", rank="expected_rank", ties="average_ties")
-    rows = attach_ranks(rows, expected.drop("average_ties"), cohort, "merit_average")
-    holders = rows.groupBy(*cohort, "merit_rank").agg(F.count(F.lit(1)).alias("holders"))
-    rows = attach_ranks(rows, holders, cohort, "merit_rank")
+    groups = rows.groupBy(*cohort, "merit_rank", "merit_average").agg(F.count(F.lit(1)).alias("rows"))
+    ranked = groups.select(
+        *cohort, "merit_rank", "merit_average",
+        F.dense_rank().over(Window.partitionBy(*cohort).orderBy(F.desc_nulls_last("merit_average"))).alias("expected_rank"),
+        F.sum("rows").over(Window.partitionBy(*cohort, "merit_rank")).alias("holders"),
+    )
+    rows = attach_ranks(rows, ranked, [*cohort, "merit_rank"], "merit_average")
     pool = pool_for_rank(policy.award_pools)
     expected_award = units_to_double(round_ratio_units(pool, F.col("holders"), policy.award_scale), policy.award_scale)
     floor, target = float(policy.access_floor), float(policy.access_target)
@@ -171,7 +174,6 @@ def ranking_integrity_check(ranking: DataFrame, policy: RankingPolicy = DEFAULT_
 
 
 
-
 def enrolment_rank_trend(ranking: DataFrame) -> DataFrame:
     """Per student, course and term: the best rank held and its average, and the change since the student's
     previous ranked term in that course (positive when the rank improved).

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -55,7 +58,31 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the checkpoint folder for one run's intermediate output."""
-    return os.path.join(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
+    path = os.path.join(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
+    passing = _passing.get()
+    if passing is not None:
+        passing.append(path)
+    return path
+
+
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes, at its end, the folders that `scratch_path` named inside it.
+
+    For steps whose results are all written elsewhere by then. Other folders are never touched.
+    """
+    paths: list[str] = []
+    token = _passing.set(paths)
+    try:
+        yield
+    finally:
+        _passing.reset(token)
+        for path in paths:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def _strip_scheme(path: str) -> str:

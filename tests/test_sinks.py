@@ -148,3 +148,16 @@ def test_rankings_are_published_into_a_new_database(spark, scratch):
         publish.publish_ranking(ranking, scratch, "college_setup.ranking")
         assert spark.table("college_setup.ranking").count() == rows
     spark.sql("DROP DATABASE college_setup CASCADE")
+
+
+def test_a_refresh_leaves_its_snapshot_only(spark, scratch):
+    import os
+
+    from conftest import data_dir
+    from laurel import jobs
+    from laurel.session import checkpoint_dir
+
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    ranking = jobs.refresh_ranking(spark, data_dir("sf0.001"), scratch, "ranking_without_leftovers")
+    assert ranking.count() > 0 and set(os.listdir(folder)) == before
