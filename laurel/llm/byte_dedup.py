@@ -1,10 +1,9 @@
 """Removes long byte strings that occur more than once in a corpus, as a suffix array would find them.
 
 Every string of `LENGTH` bytes that also begins elsewhere, in the same document or another, loses all its places.
-Strings start out in buckets by their q-gram minimiser (see `windows`) and travel there in runs. Within a bucket their
-identifiers are refined as in bucket-pointer suffix sorting: the identifier of 2h bytes is made of those of h bytes
-here and h bytes further on, each refinement uses the last one at all offsets, and only strings that still share
-their identifier are looked at again. What is left is sorted and compared byte for byte.
+Strings travel in runs to the partition of their q-gram minimiser (see `windows`). There they are sorted as by bucket-pointer
+refinement: buckets of equal q-grams are refined by sorting on the buckets of later offsets, which doubles the length
+they agree in, and only places that still share a bucket are looked at again. What is left is compared byte for byte.
 """
 
 from __future__ import annotations
@@ -88,28 +87,54 @@ def _send_runs(common: np.ndarray, buckets: int, length: int):
     return send
 
 
+def _refine(places: np.ndarray, keys: np.ndarray, pointers: np.ndarray) -> np.ndarray:
+    """Splits buckets by the low halves of `keys`, whose high halves are the buckets' pointers.
+
+    `places` are those of whole buckets, one bucket after the other. Each part of a bucket gets its own place in it as
+    pointer, so no two buckets ever share one. Returns the places that still share their bucket, in order.
+    """
+    order = np.argsort(keys)
+    places, keys = places[order], keys[order]
+    count = np.arange(len(keys))
+    new = np.diff(keys, prepend=~keys[:1]) != 0
+    old = np.diff(keys >> np.uint64(32), prepend=~keys[:1] >> np.uint64(32)) != 0
+    inside = np.maximum.accumulate(count * new) - np.maximum.accumulate(count * old)
+    pointers[places] = (keys >> np.uint64(32)) + inside.astype(np.uint64)
+    return places[~(new & np.append(new[1:], True))]
+
+
 def repeated_strings(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where strings of `length` bytes begin that occur twice or more in some texts: text numbers and places in them."""
+    """Where strings of `length` bytes begin that occur twice or more in some texts: text numbers and places in them.
+
+    Places are first sorted into buckets by their gram. Then each bucket is refined by sorting its places on the pointers
+    of the buckets some bytes further on; every refinement uses the pointers that the last one has updated.
+    """
     at = whole_grams(bounds, length)
     if len(at) < 2:
         return at[:0], at[:0]
-    identifiers, span = eights(data), 8
-    while span < length:
+    grams, span = byte_grams(data), GRAM
+    order = np.argsort(grams)
+    new = np.diff(grams[order], prepend=~grams[order[:1]]) != 0
+    pointers = np.empty(len(grams), np.uint64)
+    pointers[order] = np.maximum.accumulate(np.arange(len(order)) * new)
+    shared = order[~(new & np.append(new[1:], True))]
+    while span < length and len(shared):
         step = min(span, length - span)
-        identifiers, span = _join(identifiers, step), span + step
-        if span >= 64 and span < length:  # most strings are alone by now
-            at = at[_shared(identifiers[at])]
-    at = at[_shared(identifiers[at])]
-    order = np.argsort(identifiers[at])
-    at, identifiers = at[order], identifiers[at[order]]
-    numbers, found = eights(data), []
+        shared = shared[shared + step + span <= len(data)]
+        if len(shared):
+            shared = _refine(shared, pointers[shared] << np.uint64(32) | pointers[shared + step], pointers)
+        span += step
+    begins = np.zeros(len(data), dtype=bool)
+    begins[at] = True
+    at = shared[begins[shared]]
+    buckets, numbers, found = pointers[at], eights(data), []
     while len(at):
-        new = np.append(True, np.diff(identifiers) != 0)
+        new = np.append(True, np.diff(buckets) != 0)
         leaders = at[new][np.cumsum(new) - 1]
         same = equal_ranges(numbers, at, leaders, np.full(len(at), length))
         twice = np.add.reduceat(same.astype(np.int64), np.flatnonzero(new))[np.cumsum(new) - 1] > 1
         found.append(at[same & twice])
-        at, identifiers = at[~same], identifiers[~same]  # others with the same identifier are compared among themselves
+        at, buckets = at[~same], buckets[~same]  # grams with equal hashes: the others are compared among themselves
     places = np.sort(np.concatenate(found)) if found else at
     rows = np.searchsorted(bounds, places, side="right") - 1
     return rows, places - bounds[rows]

@@ -6,11 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from laurel.llm import near_copies
-from laurel.llm.byte_dedup import remove_repeated_strings
+from laurel.llm.byte_dedup import remove_repeated_strings, repeated_strings
 from laurel.llm.near_copies import keep_one_of_each_group, near_copy_groups
 from laurel.llm.passage_dedup import remove_repeated_passages
 
@@ -73,6 +74,20 @@ def test_repeated_strings(spark):
     assert sorted(((*r[:4], bytes(r[4])) for r in result), key=repr) == sorted(strings_by_force(rows), key=repr)
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", "abcdefgh"])
+def test_refined_buckets_hold_equal_strings(letters):
+    chance = random.Random(len(letters))
+    some = lambda most: "".join(chance.choices(letters, k=chance.randint(0, most))).encode()
+    for length in [64, 100, 200] * 10:
+        pool = [some(300) for _ in range(3)]
+        texts = [b"".join(chance.choice([*pool, some(120)]) for _ in range(chance.randint(0, 3))) for _ in range(5)]
+        places = [(row, at) for row, text in enumerate(texts) for at in range(len(text) - length + 1)]
+        counts = Counter(texts[row][at : at + length] for row, at in places)
+        bounds = np.cumsum([0, *map(len, texts)])
+        rows, starts = repeated_strings(np.frombuffer(b"".join(texts), np.uint8), bounds, length)
+        assert list(zip(rows, starts)) == [(row, at) for row, at in places if counts[texts[row][at : at + length]] > 1]
+
+
 def near_copy_rows(chance: random.Random) -> list[tuple]:
     vocabulary = [a + b for a in "abcdefgh" for b in "xyzuvw"]
     rows = []
