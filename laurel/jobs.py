@@ -12,7 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laurel.plans import changes, corrections, loading, lookups, merit, predict, quality, reports, upload_reports
+from laurel.plans import (
+    changes, corrections, loading, lookups, merit, predict, pseudonyms, quality, reports, transcripts, upload_reports,
+)
 from laurel.policy import OWN_SEMESTER_POLICY, TERM_COHORT_POLICY
 from laurel.schema import RANKING_COLUMNS
 from laurel.session import materialize, passing_tables, scratch_path
@@ -121,6 +123,16 @@ def award_changes_own_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.award_changes(merit.ranking_from_totals(totals), merit.ranking_from_totals(totals, OWN_SEMESTER_POLICY))
 
 
+def awards_lost_to_later_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scholarships won at the end of a term that results of later terms take away."""
+    return changes.awards_lost_to_later_terms(_grades(spark, tables_dir))
+
+
+def student_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every student's subjects in order of term, the credit hours earned and the subjects still to pass."""
+    return transcripts.student_transcripts(_grades(spark, tables_dir))
+
+
 # Grade data checks and catalogs ------------------------------------------------------------------------------
 
 def duplicate_grade_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,6 +344,16 @@ def recover_student_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upload_reports.recover_student_ids(*_sheets(spark, tables_dir))
 
 
+def students_held_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Students whose marks for a term arrived only in rejected workbooks, with the workbook to correct."""
+    return upload_reports.students_held_up(*_sheets(spark, tables_dir), _grades(spark, tables_dir))
+
+
+def grade_correction_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored mark or number of credit hours that `merge_grade_corrections` would change; nothing is stored."""
+    return corrections.correction_preview(_grades(spark, tables_dir), *_sheets(spark, tables_dir))
+
+
 def _load(spark: SparkSession, tables_dir: str, target: str, **options) -> None:
     """Loads new uploads into the grades store at `target`, which begins with the stored grades."""
     with passing_tables(spark):
@@ -407,6 +429,14 @@ def write_lookup_layout(spark: SparkSession, tables_dir: str, location: str | No
     return layout.read_clustered(spark, path, grades.columns)
 
 
+def pseudonymised_grades(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Writes a copy of grades with stand-ins for students to a new folder and returns it; its ranking is the same."""
+    location = location or scratch_path(spark, "pseudonymised-grades")
+    with passing_tables(spark):
+        pseudonyms.pseudonymised_grades(_grades(spark, tables_dir)).write.mode("errorifexists").parquet(location)
+    return spark.read.parquet(location)
+
+
 def resume_grade_load(spark: SparkSession, tables_dir: str, location: str | None = None,
                       uploads_per_commit: int = 100_000) -> DataFrame:
     """Finishes an interrupted load at `location` after its last commit, with uploads that came since, and returns all

@@ -1,12 +1,17 @@
-"""Differences between two rankings: a fresh and the published one, or those of two rules."""
+"""Differences between rankings: a fresh and the published one, those of two rules, or those as of each term."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laurel.functions.columns import text_key
+from laurel.operators.averages import spelling_totals, term_results
+from laurel.operators.ranking import attach_ranks, pool_for_rank, split_awards
+from laurel.plans.merit import scored_rows
+from laurel.policy import DEFAULT_POLICY, RankingPolicy
 from laurel.schema import RESULT_KEY
+from laurel.session import materialize
 
 _NUMBER_KEYS = ["student_id", "year", "semester", "course_id"]
 _COMPARED = {"rank": "merit_rank", "award": "award_pct", "average": "merit_average", "access": "access_score"}
@@ -80,3 +85,41 @@ def award_changes(present: DataFrame, own: DataFrame) -> DataFrame:
     change = F.when(F.col("present_award").isNull(), "gain").when(F.col("own_award").isNull(), "lose").otherwise("differ")
     changed = sides[0].join(sides[1], RESULT_KEY).filter(~F.col("present_award").eqNullSafe(F.col("own_award")))
     return changed.select(*RESULT_KEY, change.alias("change"), *[f"{side}_{name}" for name in columns for side in ("present", "own")])
+
+
+def awards_lost_to_later_terms(grades: DataFrame, policy: RankingPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Results that have an award in the ranking as of their own term, but none once later terms compete as well.
+
+    Later terms bring new averages into a cohort and change none, so a result's rank as of a term is one more than the
+    number of greater averages that have come up by then. Only averages that are among the awarded ones of their own
+    term matter for that. They are few, and no term is ranked anew.
+    """
+    awarded, cohort, term = len(policy.award_pools), list(policy.cohort), ["year", "semester"]
+    results = term_results(spelling_totals(scored_rows(grades, policy)), policy)
+    extra = [c for c in ("merit_units", *cohort) if c not in RESULT_KEY]
+    results = materialize(results.select(*RESULT_KEY, *extra), "merit-results")
+    keys = list(dict.fromkeys([*cohort, *term]))
+    # A missing average ranks below all others.
+    averages = results.groupBy(*keys, "merit_units").agg(F.count("*").alias("_rows")).withColumn(
+        "_value", F.coalesce("merit_units", F.lit(-(2**63)))
+    )
+    in_cohort, of_value = Window.partitionBy(*cohort), Window.partitionBy(*cohort, "_value")
+    placed = averages.withColumns({
+        "final_rank": F.dense_rank().over(in_cohort.orderBy(F.desc("_value"))),
+        "ties": F.sum("_rows").over(of_value.orderBy(*term)),
+        "_place": F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_value"))),
+    })
+    best = placed.filter(F.col("_place") <= awarded).withColumn("_first", F.min(F.struct(*term)).over(of_value))
+    best = best.withColumn("_known", F.collect_set(F.struct("_first", "_value")).over(in_cohort))
+    greater = F.filter("_known", lambda known: known["_value"] > F.col("_value"))
+    best = best.withColumn("_greater", F.sort_array(F.transform(greater, lambda known: known["_first"])))
+    by_then = F.filter("_greater", lambda first: first <= F.struct(*term))
+    ranked = best.withColumns({"own_rank": F.size(by_then) + 1, "_lost": F.get("_greater", F.lit(awarded - 1))})
+    lost = ranked.filter((F.col("own_rank") <= awarded) & F.col("_lost").isNotNull())
+    lost = split_awards(lost, pool_for_rank(policy.award_pools, "own_rank"), policy.award_scale).select(
+        *keys, "merit_units", "own_rank", F.col("award_pct").alias("own_award"),
+        F.col("_lost.year").alias("lost_year"), F.col("_lost.semester").alias("lost_semester"), "final_rank",
+    )
+    return attach_ranks(results, lost, keys, "merit_units").select(
+        *RESULT_KEY, "own_rank", "own_award", "lost_year", "lost_semester", "final_rank"
+    )
