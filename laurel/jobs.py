@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from laurel.plans import (
-    changes, corrections, loading, lookups, merit, predict, pseudonyms, quality, reports, transcripts, upload_reports,
+    changes, corrections, difficulty, loading, lookups, merit, predict, pseudonyms, quality, reports, transcripts, upload_reports,
 )
 from laurel.policy import OWN_SEMESTER_POLICY, TERM_COHORT_POLICY
 from laurel.schema import RANKING_COLUMNS
@@ -503,6 +503,14 @@ def stream_ranking_refresh(spark: SparkSession, tables_dir: str, location: str |
 
 # Learned checks ------------------------------------------------------------------------------------------
 
+def subject_difficulty(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """How strictly each subject is marked, allowing for the strength of its students; stored in a new folder."""
+    location = location or scratch_path(spark, "subject-difficulty")
+    with passing_tables(spark):
+        difficulty.subject_difficulty(_grades(spark, tables_dir)).write.mode("errorifexists").parquet(location)
+    return spark.read.parquet(location)
+
+
 def predict_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every grade row with the outcome its marks imply, flagging recorded outcomes that disagree."""
     scored, _ = predict.predict_outcome(_grades(spark, tables_dir))
