@@ -54,6 +54,25 @@ def test_lookup_layout_keeps_rows_and_prunes_courses(spark, scratch):
     assert sorted(map(tuple, lookup.collect())) == sorted(map(tuple, grades.filter("course_id = 189").collect()))
 
 
+def test_lookups_skip_most_of_a_large_course(spark, scratch):
+    # 2500 classes of 40 students, each class with 10 of the course's 40 subjects
+    class_number, place = (F.col("id") / 400).cast("int"), F.col("id") % 400
+    rows = spark.range(1_000_000).select(
+        F.col("id").alias("row_id"), F.lit(189).alias("course_id"), F.format_string("1D%05d", class_number).alias("class_code"),
+        F.hash(class_number * 40 + place % 40).alias("student_id"),
+        ((place / 40).cast("int") + 10 * (class_number % 4)).alias("subject_id"),
+    )
+    layout.write_clustered(rows.orderBy(F.hash("row_id")), f"{scratch}/layout")
+    stored = layout.read_clustered(spark, f"{scratch}/layout", rows.columns)
+    wanted = rows.filter("row_id = 623456").first()
+    for column, share in [("subject_id", 0.05), ("class_code", 0.1), ("student_id", 0.4)]:
+        lookup = stored.filter(F.col(column) == wanted[column])
+        found = sorted(map(tuple, lookup.collect()))
+        assert found == sorted(map(tuple, rows.filter(F.col(column) == wanted[column]).collect()))
+        scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+        assert len(found) <= scan.metrics().apply("numOutputRows").value() < share * 1_000_000, column
+
+
 def test_database_export_round_trip(spark):
     url = "jdbc:derby:memory:laurel_test;create=true"
     driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
