@@ -513,12 +513,10 @@ def subject_difficulty(spark: SparkSession, tables_dir: str, location: str | Non
 
 def predict_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every grade row with the outcome its marks imply, flagging recorded outcomes that disagree."""
-    scored, _ = predict.predict_outcome(_grades(spark, tables_dir))
-    return scored
+    return predict.predict_outcome(_grades(spark, tables_dir))
 
 
 def predict_final_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every grade row with a final average forecast from first-half marks and an at-risk flag."""
-    scored, _ = predict.predict_final_average(_grades(spark, tables_dir))
-    return scored
+    return predict.predict_final_average(_grades(spark, tables_dir))
 

@@ -35,10 +35,10 @@ def _filled(columns: list[str]) -> list[F.Column]:
     return [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in columns]
 
 
-def predict_outcome(grades: DataFrame, max_depth: int = 8) -> tuple[DataFrame, float]:
-    """Learns outcome from the component marks; returns (scored rows, held-out accuracy).
+def predict_outcome(grades: DataFrame, max_depth: int = 8) -> DataFrame:
+    """Learns outcome from the component marks and returns every row with the outcome they imply.
 
-    Scored rows: row_id, student_id, course_id, subject_id, outcome (as stored), predicted_outcome and
+    Columns: row_id, student_id, course_id, subject_id, outcome (as stored), predicted_outcome and
     disagrees (a known outcome differing from the prediction). Rows with an empty outcome are scored but
     not learned from.
     """
@@ -51,20 +51,21 @@ def predict_outcome(grades: DataFrame, max_depth: int = 8) -> tuple[DataFrame, f
     model = Pipeline(stages=[indexer, assembler, tree]).fit(known.filter(~held_out()))
     labels = model.stages[0].labelsArray[0]
     to_text = IndexToString(inputCol="prediction", outputCol="predicted_outcome", labels=list(labels))
-    scored = to_text.transform(model.transform(rows))
-    test = scored.filter(held_out() & (F.col("label_text") != ""))
-    accuracy = test.agg(F.avg((F.col("predicted_outcome") == F.col("label_text")).cast("double"))).first()[0]
-    out = scored.select(
+    return to_text.transform(model.transform(rows)).select(
         "row_id", "student_id", "course_id", "subject_id", "outcome", "predicted_outcome",
         ((F.col("label_text") != "") & (F.col("predicted_outcome") != F.col("label_text"))).alias("disagrees"),
     )
-    return out, float(accuracy or 0.0)
 
 
-def predict_final_average(grades: DataFrame, threshold: float = RISK_THRESHOLD) -> tuple[DataFrame, float]:
-    """Forecasts final_average from first-half marks; returns (scored rows, held-out mean absolute error).
+def outcome_accuracy(scored: DataFrame) -> float:
+    """The share of the held-out rows with a known outcome whose outcome `predict_outcome` got right."""
+    return scored.filter(held_out() & (outcome_label() != "")).agg(F.avg((~F.col("disagrees")).cast("double"))).first()[0] or 0.0
 
-    Scored rows: row_id, student_id, course_id, year, semester, subject_id, final_average,
+
+def predict_final_average(grades: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
+    """Forecasts the final_average of every row from its first-half marks.
+
+    Columns: row_id, student_id, course_id, year, semester, subject_id, final_average,
     predicted_final_average and at_risk (forecast below `threshold`).
     """
     rows = grades.select(
@@ -75,10 +76,13 @@ def predict_final_average(grades: DataFrame, threshold: float = RISK_THRESHOLD)
     train = assembler.transform(rows.filter(~held_out() & F.col("final_average").isNotNull()))
     model = LinearRegression(featuresCol="features", labelCol="final_average", regParam=0.01).fit(train)
     scored = model.transform(assembler.transform(rows)).withColumnRenamed("prediction", "predicted_final_average")
-    test = scored.filter(held_out() & F.col("final_average").isNotNull())
-    mae = test.agg(F.avg(F.abs(F.col("predicted_final_average") - F.col("final_average")))).first()[0]
-    out = scored.select(
+    return scored.select(
         "row_id", "student_id", "course_id", "year", "semester", "subject_id", "final_average",
         "predicted_final_average", (F.col("predicted_final_average") < threshold).alias("at_risk"),
     )
-    return out, float(mae or 0.0)
+
+
+def forecast_error(scored: DataFrame) -> float:
+    """The mean absolute error of `predict_final_average` on the held-out rows."""
+    error = F.abs(F.col("predicted_final_average") - F.col("final_average"))
+    return scored.filter(held_out()).agg(F.avg(error)).first()[0] or 0.0
