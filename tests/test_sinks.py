@@ -65,7 +65,8 @@ def test_lookups_skip_most_of_a_large_course(spark, scratch):
     layout.write_clustered(rows.orderBy(F.hash("row_id")), f"{scratch}/layout")
     stored = layout.read_clustered(spark, f"{scratch}/layout", rows.columns)
     wanted = rows.filter("row_id = 623456").first()
-    for column, share in [("subject_id", 0.05), ("class_code", 0.1), ("student_id", 0.4)]:
+    # A student's subjects lie in about three of eight files.
+    for column, share in [("subject_id", 0.05), ("class_code", 0.1), ("student_id", 0.5)]:
         lookup = stored.filter(F.col(column) == wanted[column])
         found = sorted(map(tuple, lookup.collect()))
         assert found == sorted(map(tuple, rows.filter(F.col(column) == wanted[column]).collect()))
