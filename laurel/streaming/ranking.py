@@ -18,7 +18,7 @@ from laurel.plans.merit import ranking_from_totals, scored_rows
 from laurel.policy import DEFAULT_POLICY, RankingPolicy
 from laurel.sources.publish import publish
 from laurel.streaming import ledger
-from laurel.streaming.ledger import folder_of, stream_reader
+from laurel.streaming.ledger import stream_table
 
 
 def refresh_from_batch(location: str, view: str, policy: RankingPolicy = DEFAULT_POLICY):
@@ -51,11 +51,8 @@ def stream_ranking_refresh(
     files_per_batch: int | None = None,
 ):
     """Starts a stream over new grade files that republishes the ranking after every batch."""
-    reader = stream_reader(spark, grades_path)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return (
-        reader.parquet(folder_of(grades_path))
+        stream_table(spark, grades_path, files_per_batch)
         .writeStream.option("checkpointLocation", os.path.join(location, "_checkpoint"))
         .foreachBatch(refresh_from_batch(location, view, policy))
         .trigger(availableNow=True)

@@ -8,12 +8,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from fixtures import golden_grades
+from laurel import jobs
 from laurel.plans import loading, merit
 from laurel.schema import RANKING_COLUMNS
 from laurel.sources import store
 from laurel.sources.tables import read_table, table_path
 from laurel.streaming import ranking as stream_ranking
 from laurel.streaming import uploads as stream_uploads
+from sheets import cells, tables, upload
 
 
 def split_into_files(df, folder, parts, order):
@@ -80,6 +83,13 @@ def test_stream_ranking_refresh_equals_batch_ranking(spark, scratch):
     )
 
 
+def test_stream_ranking_refresh_reads_a_table_of_many_files(spark, scratch):
+    grades = golden_grades(spark)
+    grades.repartition(3).write.parquet(table_path(scratch, "grades"))
+    ranking = jobs.stream_ranking_refresh(spark, scratch)
+    assert sorted_rows(ranking, RANKING_COLUMNS) == sorted_rows(merit.merit_ranking(grades), RANKING_COLUMNS)
+
+
 def test_stream_ranking_refresh_resumes_after_a_stop(spark, scratch):
     tables = data_dir("sf0.001")
     grades = read_table(spark, tables, "grades")
@@ -101,8 +111,6 @@ def test_stream_ranking_refresh_resumes_after_a_stop(spark, scratch):
 
 
 def test_streams_load_old_files_and_rows_that_come_later(spark, scratch):
-    from sheets import cells, tables, upload
-
     landing, sheet_rows, out = f"{scratch}/landing", f"{scratch}/sheet_rows", f"{scratch}/out"
     for day, file_id in enumerate((2, 1), 1):
         files, rows = tables(spark, [upload(file_id, [cells(student_id=str(file_id))])])
