@@ -69,6 +69,17 @@ def test_upload_volume_stream_equals_counts_over_whole_tables(spark, scratch):
     assert sorted_rows(spark.table("volume_test"), batch.columns) == sorted_rows(batch, batch.columns)
 
 
+def test_upload_streams_read_tables_of_many_files(spark, scratch):
+    # Made-up uploads.
+    uploads = [upload(i, [cells(student_id=str(i))] * i, day=1 + i % 2) for i in (1, 2, 3)]
+    for name, df in zip(("sheet_files", "sheet_rows"), tables(spark, uploads)):
+        df.repartition(2).write.parquet(table_path(scratch, name))
+    golden_grades(spark).write.parquet(table_path(scratch, "grades"))
+    counts = jobs.upload_volume_by_day(spark, scratch).orderBy("upload_day").collect()
+    assert [(r.uploads, r.grade_rows) for r in counts] == [(1, 2), (2, 4)]
+    assert jobs.stream_load_grade_sheets(spark, scratch).count() == 6
+
+
 def test_stream_ranking_refresh_equals_batch_ranking(spark, scratch):
     tables = data_dir("sf0.001")
     grades = read_table(spark, tables, "grades")
