@@ -41,6 +41,19 @@ def test_stand_ins_are_one_to_one_and_new_each_time(spark):
     assert len(names) == 4 and sum(name == "" for _, name in names) == 1
 
 
+def test_copying_reads_each_grade_row_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    grades = grade_rows(spark, [{"student_id": i} for i in range(100)])
+    copy = pseudonyms.pseudonymised_grades(grades.mapInArrow(counted, grades.schema))
+    assert sorted(r.row_id for r in copy.collect()) == list(range(1, 101)) and read.value == 100
+
+
 def test_no_student_becomes_blank(spark, monkeypatch):
     monkeypatch.setattr(pseudonyms, "permuted", lambda number, secret: number - 1)  # sends 1 to 0 and 0 to -1
     copy = pseudonyms.pseudonymised_grades(grade_rows(spark, [{"student_id": i} for i in (0, 1, 2)]))
