@@ -50,7 +50,14 @@ def stream_ranking_refresh(
     policy: RankingPolicy = DEFAULT_POLICY,
     files_per_batch: int | None = None,
 ):
-    """Starts a stream over new grade files that republishes the ranking after every batch."""
+    """Starts a stream over new grade files that republishes the ranking after every batch.
+
+    A stream that resumes where `view` is missing, as in a new session, first publishes the ranking so far, since
+    without new grades no batch runs.
+    """
+    totals = ledger.last_totals(spark, location)
+    if totals is not None and not spark.catalog.tableExists(view):
+        publish(ranking_from_totals(totals, policy), os.path.join(location, "ranking"), view)
     return (
         stream_table(spark, grades_path, files_per_batch)
         .writeStream.option("checkpointLocation", os.path.join(location, "_checkpoint"))

@@ -80,6 +80,17 @@ def test_upload_streams_read_tables_of_many_files(spark, scratch):
     assert jobs.stream_load_grade_sheets(spark, scratch).count() == 6
 
 
+def test_resumed_streams_without_new_files_return_the_results_so_far(spark, scratch):
+    # Made-up uploads.
+    for name, df in zip(("sheet_files", "sheet_rows"), tables(spark, [upload(1, [cells(), cells()]), upload(2, [cells()])])):
+        df.write.parquet(table_path(scratch, name))
+    golden_grades(spark).write.parquet(table_path(scratch, "grades"))
+    for job in (jobs.upload_volume_by_day, jobs.stream_ranking_refresh):
+        first, second = (job(spark, scratch, f"{scratch}/{job.__name__}") for _ in range(2))
+        assert first.count() > 0
+        assert sorted_rows(second, first.columns) == sorted_rows(first, first.columns)
+
+
 def test_stream_ranking_refresh_equals_batch_ranking(spark, scratch):
     tables = data_dir("sf0.001")
     grades = read_table(spark, tables, "grades")
